@@ -53,3 +53,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for tables a job writes itself."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for the tables one run of ``job`` writes."""
+    import uuid
+
+    return scratch_path(spark, f"tables/{job}/{uuid.uuid4().hex}")

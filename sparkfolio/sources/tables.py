@@ -55,3 +55,25 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`write_stage`."""
     return spark.read.parquet(path)
+
+
+def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a table to a fresh location (never replacing anything) and
+    return it read back, which also cuts the lineage of what produced it."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row.
+
+    The single row is broadcast (its size is fixed at one row), so the big
+    side is never shuffled for it.
+    """
+    from pyspark.sql import functions as F
+
+    key = "__one"
+    return df.withColumn(key, F.lit(0)).join(F.broadcast(one_row.withColumn(key, F.lit(0))), key).drop(key)
