@@ -26,7 +26,7 @@ def parse_day_first(c: str | Column) -> Column:
 
 def _make_date_or_null(year: Column, month: Column, day: Column) -> Column:
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def parse_two_digit_year_date(c: str | Column, pivot: int = 69) -> Column:
@@ -42,7 +42,7 @@ def parse_two_digit_year_date(c: str | Column, pivot: int = 69) -> Column:
 
 def parse_iso_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text -> date; anything else -> null."""
-    return F.try_to_date(strip_ws(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(strip_ws(c), "yyyy-MM-dd")
 
 
 def from_serial_day(c: str | Column, origin: str) -> Column:
