@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# (?U) makes \s match Unicode white space (no-break space, thin space, ...).
-_WS = r"(?U)\s"
+# White space, Unicode included: ASCII space and controls, next line, no-break
+# space, ogham space, the en/em/thin spaces, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WS_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WS_CLASS
 
 
 def _col(c: str | Column) -> Column:
@@ -23,6 +26,18 @@ def clean_text(c: str | Column) -> Column:
     return F.regexp_replace(strip_ws(c), rf"{_WS}+", " ")
 
 
+def has_leading_ws(c: str | Column) -> Column:
+    return _col(c).rlike(rf"^{_WS}")
+
+
+def has_trailing_ws(c: str | Column) -> Column:
+    return _col(c).rlike(rf"{_WS}$")
+
+
+def has_doubled_ws(c: str | Column) -> Column:
+    return _col(c).rlike(rf"{_WS}{{2}}")
+
+
 def clean_label(c: str | Column) -> Column:
     """Trim, collapse runs of two or more white-space characters, and drop
     white space around hyphens (``"Rua  A - B "`` -> ``"Rua A-B"``)."""

@@ -3,9 +3,17 @@ registered as views under their own names.  Tests compare the Spark jobs
 with these statements."""
 
 
+WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(col: str) -> str:
+    """Remove white space (Unicode included) at both ends."""
+    return f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"
+
+
 def _clean(col: str) -> str:
     """Trim both ends and collapse inner white-space runs to one space."""
-    return f"regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+    return f"regexp_replace({_strip(col)}, '{WS}+', ' ', 'g')"
 
 
 STORE_DAY_MART_SQL = f"""
