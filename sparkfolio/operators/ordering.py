@@ -45,3 +45,23 @@ def positions_by_hash(df: DataFrame, key_cols: Sequence[str], seed: int, name: s
         .withColumn(name, (F.col("__off") + F.col("__r")).cast("long"))
         .drop(h, b, "__r", "__off")
     )
+
+
+def ranks_by_value(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
+    """1-based rank of every non-null value within its group, in value order.
+
+    Groups are cut into value-range buckets from an approximate sketch;
+    each bucket is ranked in its own task and shifted by the sizes of the
+    buckets below it, so a hot group is ranked in parallel.
+    """
+    keys = list(keys)
+    vals = df.where(F.col(value).isNotNull())
+    inner = [i / buckets for i in range(1, buckets)]
+    cuts = vals.groupBy(*keys).agg(F.percentile_approx(value, inner, 10000).alias("__cuts"))
+    b = vals.join(cuts, keys).withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts")
+    sizes = b.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "__b", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
+    w = Window.partitionBy(*keys, "__b").orderBy(value)
+    return b.join(offsets, [*keys, "__b"]).withColumn("rank", F.col("__off") + F.row_number().over(w)).drop(
+        "__b", "__off")
