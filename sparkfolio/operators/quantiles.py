@@ -35,6 +35,9 @@ def exact_quantiles(
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     vals = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    # the values are read four times below; a reliable checkpoint computes the
+    # input plan once and survives the loss of an executor
+    vals = vals.checkpoint()
 
     inner = [i / buckets for i in range(1, buckets)]
     sketch = vals.groupBy(*keys).agg(
