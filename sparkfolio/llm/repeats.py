@@ -24,7 +24,7 @@ LENGTH = 200
 GRAM = 100
 #: Bytes of text hashed at a time; the hashes take about fifty times as much memory.
 HASH_BYTES = 1 << 20
-SUFFIX = "gram long, around long, id long, first int, starts int"
+SUFFIX = "gram long, around long, id long, first int, starts int, known boolean"
 
 
 @lru_cache(maxsize=1)
@@ -93,14 +93,25 @@ def identified(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def sampled_suffixes(texts: DataFrame) -> DataFrame:
-    """One row for each chosen place of ``texts`` (id, text)."""
+    """One row for each chosen place of ``texts`` (id, text).
+
+    Surroundings that a slice of texts holds twice are ``known`` repeats.  One row of them stands for all in the scan;
+    the others get a ``gram`` of their own, so that a very common passage doesn't meet in one task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=HASH_BYTES):
             text, gram, around, first, starts = choose_places(*flat_bytes(part.column("text")))
+            _, one, which, copies = np.unique(gram.astype(np.uint64) ^ _mix(around.astype(np.uint64)), return_index=True,
+                                              return_inverse=True, return_counts=True)
+            known = copies[which] > 1
+            ids = part.column("id").take(pa.array(text))
+            spare = known & (one[which] != np.arange(len(which)))
+            own = _mix(ids.to_numpy().view(np.uint64) + first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            gram = np.where(spare, own, gram.astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), part.column("id").take(pa.array(text)),
-                 pa.array(first.astype(np.int32)), pa.array(starts.astype(np.int32))], names=["gram", "around", "id", "first", "starts"])
+                [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), ids, pa.array(first.astype(np.int32)),
+                 pa.array(starts.astype(np.int32)), pa.array(known)], names=[x.split()[0] for x in SUFFIX.split(", ")])
 
     return texts.select("id", "text").mapInArrow(run, SUFFIX)
 
@@ -136,7 +147,7 @@ def _neighbours(names: list[str], judge):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            now = [batch.column(c).to_numpy() for c in names]
+            now = [batch.column(c).to_numpy(zero_copy_only=False) for c in names]
             if held is not None:
                 now = [np.concatenate(x) for x in zip(held, now)]
             if len(now[0]) > lead + 1:
@@ -157,10 +168,10 @@ def _near_equal(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _judge_suffixes(rows: list[np.ndarray], own: slice) -> pa.RecordBatch:
     """Whole surroundings found twice are repeats; those that only share the place's bytes are to be compared."""
-    gram, around, ids, first, starts = rows
+    gram, around, ids, first, starts, known = rows
     before, after = _near_equal(gram, around)
     gram_before, gram_after = _near_equal(gram)
-    repeat = (before | after)[own]
+    repeat = (before | after | known)[own]
     open_ = ((gram_before & ~before) | (gram_after & ~after))[own]
     pick = [np.flatnonzero(repeat), np.flatnonzero(open_)]
     at = np.concatenate(pick)
@@ -192,7 +203,7 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_repeats(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Ranges of bytes covered by repeated strings: (id, ranges), for texts that have any."""
     found = settled(suffixes.repartition("gram").sortWithinPartitions("gram", "around")
-                    .mapInArrow(_neighbours(["gram", "around", "id", "first", "starts"], _judge_suffixes),
+                    .mapInArrow(_neighbours(["gram", "around", "id", "first", "starts", "known"], _judge_suffixes),
                                 "id long, first int, starts int, open boolean"), "matches")
     spots = found.where("open").groupBy("id").agg(F.collect_set(F.struct("first", "starts")).alias("spots"))
     strings = (texts.join(spots, "id").select("id", "text", "spots").mapInArrow(_spell_out, "string long, id long, first int")
