@@ -170,8 +170,9 @@ def near_copies(docs: DataFrame, shingle: int = 3, bits: int = 3, key: str = "do
     met = (distinct.mapInArrow(spread, "anchor long, print long, node long")
            .repartition("anchor").sortWithinPartitions("anchor"))
     roots = connected_components(met.mapInArrow(_compare(bits), "a long, b long"))
-    labels = (distinct.join(roots, "node", "left")
-              .select("print", F.coalesce("root", "node").alias("component_id")))
+    # written first, as the join can split a fingerprint that very many documents share only if both sides are dealt for it
+    labels = settled(distinct.join(roots, "node", "left")
+                     .select("print", F.coalesce("root", "node").alias("component_id")), "labels")
     return own.join(labels, "print").select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
