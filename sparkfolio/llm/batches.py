@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkfolio.session import run_folder
 
 #: Bytes of text that a task works on at a time; a longer text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,6 +41,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -139,49 +139,27 @@ def _blocks(items: DataFrame) -> Iterator[tuple[list[str], pa.Array]]:
         yield part.column(0).to_pylist(), part.column(1).combine_chunks()
 
 
-def _search(tests: TestSet, span: int | None, rarest: int):
-    """Add what one block of test items finds to the segments' running results."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                segment = Segment(row, tests.terms)
-                cover = np.zeros(int(segment.first[-1]) + 1, np.int64)
-                found = {"exact": row["exact"], "near": row["near"]}
-                for w, places in segment.phrases(tests):
-                    np.add.at(cover, places, 1)
-                    np.add.at(cover, places + tests.length[w], -1)
-                    found["exact"] += [{"at": d, "item": tests.ids[tests.item[w]]} for d in np.unique(segment.document(places)).tolist()]
-                for w, places in segment.near(tests, span, rarest) if span is not None else ():
-                    found["near"] += [{"at": d, "item": tests.ids[tests.item[w]]} for d in np.unique(segment.document(places)).tolist()]
-                hit = np.cumsum(cover[:-1]) > 0
-                if row["hit"]:
-                    hit |= np.unpackbits(np.frombuffer(row["hit"], np.uint8), count=len(hit)).astype(bool)
-                yield pa.RecordBatch.from_pylist([row | found | {"hit": np.packbits(hit).tobytes()}], schema=batch.schema)
-
-    return run
-
-
-def _per_document(near: bool):
-    """Turn segments with their results into a row for each document."""
-
-    def items(found: list[dict], n: int) -> pa.Array:
-        lists: list[set[str]] = [set() for _ in range(n)]
-        for x in found:
-            lists[x["at"]].add(x["item"])
-        return pa.array([sorted(x) for x in lists], pa.list_(pa.string()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                first, ids = np.frombuffer(row["first_words"], np.int64), np.frombuffer(row["doc_ids"], np.int64)
-                hit = np.unpackbits(np.frombuffer(row["hit"], np.uint8), count=int(first[-1])) if row["hit"] else np.zeros(int(first[-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(np.diff(first)), pa.array(segment_sums(hit, first)), items(row["exact"], len(ids)),
-                     items(row["near"], len(ids)) if near else pa.nulls(len(ids), pa.list_(pa.string()))],
-                    names=["id", "n_words", "n_hit", "items", "near_items"])
-
-    return run
+def _search(row: dict, blocks: list[TestSet], span: int | None, rarest: int) -> pa.RecordBatch:
+    """What all test items find in one segment, as a row for each document."""
+    n = len(row["doc_ids"]) // 8
+    exact: list[set[str]] = [set() for _ in range(n)]
+    near: list[set[str]] = [set() for _ in range(n)]
+    segment = Segment(row, blocks[0].terms if blocks else 0)
+    cover = np.zeros(int(segment.first[-1]) + 1, np.int64)
+    for tests in blocks:
+        for w, places in segment.phrases(tests):
+            np.add.at(cover, places, 1)
+            np.add.at(cover, places + tests.length[w], -1)
+            for d in np.unique(segment.document(places)).tolist():
+                exact[d].add(tests.ids[tests.item[w]])
+        for w, places in segment.near(tests, span, rarest) if span is not None else ():
+            for d in np.unique(segment.document(places)).tolist():
+                near[d].add(tests.ids[tests.item[w]])
+    lists = pa.list_(pa.string())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(segment.doc_ids), pa.array(np.diff(segment.first)), pa.array(segment_sums(np.cumsum(cover[:-1]) > 0, segment.first)),
+         pa.array([sorted(x) for x in exact], lists), pa.array([sorted(x) for x in near], lists) if span is not None else pa.nulls(n, lists)],
+        names=["id", "n_words", "n_hit", "items", "near_items"])
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, span: int | None = None, rarest: int = 3,
@@ -199,13 +177,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, span:
     for _, texts in _blocks(named):
         words |= dict.fromkeys(split_words(texts)[0].unique().to_pylist())
     vocabulary = pa.array(words, pa.large_binary())
-    found = "array<struct<at long, item string>>"
     index = settled(build_segments(docs, vocabulary, key, text), "postings")
-    segments = index.select("*", F.lit(None).cast("binary").alias("hit"), *(F.array().cast(found).alias(c) for c in ("exact", "near")))
-    for ids, texts in _blocks(named):
-        segments = segments.mapInArrow(_search(TestSet(ids, texts, vocabulary, window), span, rarest), segments.schema)
-    rows = segments.select("first_words", "doc_ids", "hit", "exact", "near").mapInArrow(
-        _per_document(span is not None), "id long, n_words long, n_hit long, items array<string>, near_items array<string>")
+    blocks = [TestSet(ids, texts, vocabulary, window) for ids, texts in _blocks(named)]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield _search(batch.slice(k, 1).to_pylist()[0], blocks, span, rarest)
+
+    rows = index.mapInArrow(search, "id long, n_words long, n_hit long, items array<string>, near_items array<string>")
     return rows.withColumnRenamed("id", key)
 
 

@@ -33,7 +33,7 @@ MAGIC = b"TOKSHRD1"
 FOOTER = "<QQ32s8s"  # documents, start of the index, dictionary hash, magic
 END_ID = 1
 #: Words that a worker remembers with their ids; the older half goes when full.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 #: Marks that always start a new token after a letter.
 MARKS = np.isin(np.arange(256), np.frombuffer(b",.!?;:#$%&*", np.uint8))
 LETTERS = byte_class((65, 90), (97, 122))
