@@ -86,7 +86,7 @@ def subscriber_id_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate subscriber ids (seven digits, hyphen, five capitals) and extract
     the number part without leading zeros."""
     s = read_raw(spark, base_dir, "subscribers").select("customer_id")
-    valid = F.coalesce(F.col("customer_id").rlike(r"^[0-9]{7}-[A-Z]{5}$"), F.lit(False))
+    valid = F.coalesce(F.col("customer_id").rlike(r"^[0-9]{7}-[A-Z]{5}\z"), F.lit(False))
     digits = F.substring("customer_id", 1, 7)
     stripped = F.regexp_extract(digits, r"^0+([0-9]*)$", 1)
     number = F.when(valid & digits.startswith("0"), F.when(stripped != "", stripped))

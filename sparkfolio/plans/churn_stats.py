@@ -145,7 +145,7 @@ def charges_anova(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = attach_row(g, total).agg(
         F.sum(F.col("n") * F.pow(F.col("m") - F.col("gm"), 2)).alias("between"),
         F.sum((F.col("n") - 1) * F.col("v")).alias("within"), F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"))
-    f = (F.col("between") / (F.col("k") - 1)) / (F.col("within") / (F.col("N") - F.col("k")))
+    f = F.try_divide(F.try_divide("between", F.col("k") - 1), F.try_divide("within", F.col("N") - F.col("k")))
     out = parts.select(f.alias("f"), (F.col("k") - 1).cast("long").alias("df_between"),
                        (F.col("N") - F.col("k")).cast("long").alias("df_within"))
     out = out.withColumn("p_value", f_sf_col(F.col("f"), F.col("df_between").cast("double"),

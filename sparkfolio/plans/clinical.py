@@ -103,7 +103,7 @@ def bmi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     h = meas.where(F.col("code") == HEIGHT).select("patient_id", "obs_date", F.col("v").alias("height_cm"))
     w = meas.where(F.col("code") == WEIGHT).select("patient_id", "obs_date", F.col("v").alias("weight_kg"))
     pairs = h.join(w, ["patient_id", "obs_date"])
-    bmi = F.round(F.col("weight_kg") / F.pow(F.col("height_cm") / 100.0, 2), 1)
+    bmi = F.round(F.try_divide("weight_kg", F.pow(F.col("height_cm") / 100.0, 2)), 1)
     pairs = pairs.withColumn("bmi", bmi).withColumn(
         "bmi_class", band("bmi", BMI_EDGES, BMI_LABELS, below="underweight", above="severely obese"))
     stats = pairs.agg(F.avg("bmi").alias("__m"), F.stddev_samp("bmi").alias("__s"))

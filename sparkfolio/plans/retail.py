@@ -436,19 +436,16 @@ def sales_join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("description").alias("h_description"), "kind", "fixed",
     ).distinct().withColumn("__m_h", F.lit(True))
 
-    left_cols = SALES_COLS
     s1 = sales.join(shops, ["section_id", "store_name"], "left")
     s2 = s1.join(ev, ["store_id", "store_name", "sale_date"], "left")
     s3 = s2.join(hol, ["store_id", "store_name", "sale_date"], "left")
 
     def step(name: str, left: DataFrame, out: DataFrame, marker: str) -> DataFrame:
-        # repeats are judged on the sales-row identity: extra copies of one sales row
-        left_id = left_cols + (["store_id"] if name != "shops" else [])
         counted = [
             left.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_in").alias("metric"), "v"),
             out.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_out").alias("metric"), "v"),
             out.agg(F.count_if(F.col(marker).isNull()).alias("v")).select(F.lit("unmatched").alias("metric"), "v"),
-            out.select(*left_id).distinct().agg(F.count(F.lit(1)).alias("v"))
+            out.distinct().agg(F.count(F.lit(1)).alias("v"))
             .select(F.lit("distinct_out").alias("metric"), "v"),
         ]
         rows = counted[0]

@@ -79,5 +79,5 @@ def store_elbow(spark: SparkSession, base_dir: str, k_max: int = 30) -> DataFram
             rows.append((k, 0.0))
             continue
         model = best_kmeans(points, k, seeds=2, init="k-means||")
-        rows.append((k, float(min(model.summary.trainingCost, total))))
+        rows.append((k, float(model.summary.trainingCost)))
     return spark.createDataFrame(rows, "k int, wcss double")

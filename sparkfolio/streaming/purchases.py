@@ -33,15 +33,12 @@ def daily_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def run_purchase_daily(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 1,
-                       glob: str | None = None) -> DataFrame:
+def run_purchase_daily(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process new purchase files under ``source`` and return the current
     totals; re-running with the same ``state_dir`` resumes after a stop."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(RAW_SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(source)
     result = os.path.join(state_dir, "result")
     writer = daily_totals(stream).writeStream.outputMode("update").foreachBatch(append_batch(result))
@@ -51,5 +48,5 @@ def run_purchase_daily(spark: SparkSession, source: str, state_dir: str, files_p
 
 def purchase_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily totals per store type from the purchases table read as a stream."""
-    return run_purchase_daily(spark, base_dir, run_folder(spark, "purchase_daily_stream"),
-                              glob="purchases.parquet")
+    # a pattern, as a stream takes a folder or a pattern but not the path of one file
+    return run_purchase_daily(spark, f"{base_dir}/purchases.parque[t]", run_folder(spark, "purchase_daily_stream"))

@@ -1,9 +1,9 @@
 """Rides starting per station and hour, counted as trips arrive.
 
-Repeated trip rows (same trip_id) are dropped across micro-batches.  The
-watermark bounds the de-duplication and window state; it is set wider than
-the longest lateness of the feed (three days), so no row is dropped for
-being late and the final table equals the batch count.
+Repeated trip rows (same trip_id) are dropped across micro-batches.  There is
+no watermark: files may come in any order, a wrong start time far ahead must not
+shut out the rides behind it, and so no row is ever dropped for being late.  The
+ids seen and the counts are kept in RocksDB, which spills to disk.
 """
 
 from __future__ import annotations
@@ -21,29 +21,24 @@ RESULT_KEYS = ["from_station_id", "window_start"]
 RESULT_SCHEMA = "from_station_id bigint, window_start timestamp_ntz, rides bigint, riders_subscriber bigint"
 
 
-def hourly_counts(trips: DataFrame, lateness: str = "4 days") -> DataFrame:
+def hourly_counts(trips: DataFrame) -> DataFrame:
     """Streaming (or batch) rides and subscriber rides per station and hour."""
-    # watermarks need an instant type; the cast and the cast back are exact
-    rows = trips.where(F.col("start_time").isNotNull()).withColumn("__event", F.col("start_time").cast("timestamp"))
-    deduped = rows.withWatermark("__event", lateness).dropDuplicates(["trip_id", "__event"])
-    per = deduped.groupBy("from_station_id", F.window("__event", "1 hour").alias("w")).agg(
+    # cut as text: truncating functions would pass through the session's time zone
+    hour = F.concat(F.substring(F.col("start_time").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    deduped = trips.where(F.col("start_time").isNotNull()).dropDuplicates(["trip_id"])
+    return deduped.groupBy("from_station_id", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(F.col("user_type") == "Subscriber").alias("riders_subscriber"),
     )
-    return per.select("from_station_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "rides",
-                      "riders_subscriber")
 
 
-def run_station_hourly(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 1,
-                       glob: str | None = None) -> DataFrame:
+def run_station_hourly(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process every trips file under ``source`` not seen yet and return the
     current result.  Calling it again with the same ``state_dir`` after a
     stop resumes from the checkpoint: nothing is lost or counted twice."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(RAW_SCHEMAS["trips"]).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(source)
     result = os.path.join(state_dir, "result")
     writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(append_batch(result))
@@ -53,5 +48,5 @@ def run_station_hourly(spark: SparkSession, source: str, state_dir: str, files_p
 
 def station_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rides per station and hour from the trips table read as a stream."""
-    return run_station_hourly(spark, base_dir, run_folder(spark, "station_hourly_stream"),
-                              glob="trips.parquet")
+    # a pattern, as a stream takes a folder or a pattern but not the path of one file
+    return run_station_hourly(spark, f"{base_dir}/trips.parque[t]", run_folder(spark, "station_hourly_stream"))

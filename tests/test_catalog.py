@@ -40,3 +40,9 @@ def test_ingest_never_overwrites_and_resumes(spark, data_root):
     missing = {r.table_name: r for r in catalog.ingest(spark, f"{base}/absent", "ingest_test_ns", ["patients"],
                                                        where).collect()}
     assert missing["patients"].status == "failed"
+
+
+def test_id_check_takes_no_trailing_newline(spark, tmp_path):
+    spark.createDataFrame([("0012345-ABCDE",), ("0012345-ABCDE\n",)], "customer_id string").write.parquet(f"{tmp_path}/subscribers.parquet")
+    found = {r.customer_id: r.valid for r in catalog.subscriber_id_check(spark, str(tmp_path)).collect()}
+    assert found == {"0012345-ABCDE": True, "0012345-ABCDE\n": False}

@@ -67,3 +67,28 @@ def test_purchase_daily_restart(spark, sf, duck):
         shutil.copy(f, feed)
     final = pstream.run_purchase_daily(spark, feed, state)
     assert_same_rows(final, duck, streams_sql.PURCHASE_DAILY_STREAM_SQL)
+
+
+def test_station_hourly_takes_a_folder_in_reverse_order_with_a_start_far_ahead(spark, sf, duck):
+    import os
+
+    import duckdb
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    os.makedirs(f"{work}/trips.parquet")
+    # the first file, made for this test, moves one start time to 2030
+    duckdb.sql(f"""CREATE TABLE moved AS SELECT * REPLACE (CASE WHEN trip_id = (SELECT max(trip_id) FROM read_parquet('{sf}/trips.parquet'))
+                   THEN TIMESTAMP '2030-01-01 10:00:00' ELSE start_time END AS start_time) FROM read_parquet('{sf}/trips.parquet')""")
+    for k, way in enumerate(("DESC", "ASC")):
+        duckdb.sql(f"""COPY (SELECT * FROM moved WHERE trip_id % 2 = {k} ORDER BY start_time {way})
+                       TO '{work}/trips.parquet/part-{k}.parquet' (FORMAT parquet)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")  # clocks skip an hour in March
+    try:
+        got = {tuple(r) for r in stations.station_hourly_stream(spark, work).selectExpr(
+            "from_station_id", "cast(window_start as string)", "rides").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = duckdb.sql("""SELECT from_station_id, strftime(date_trunc('hour', start_time), '%Y-%m-%d %H:%M:%S'), count(DISTINCT trip_id)
+                         FROM moved GROUP BY ALL""").fetchall()
+    assert got == set(want)
