@@ -10,26 +10,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.llm.batches import LOWER, byte_class, flat_bytes, read_table, text_slices
+from sparkfolio.llm.batches import read_table, text_slices
 
 #: The fit's bounds: texts sampled for each language, characters taken from the middle of each, bytes of a dictionary.
 SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 1500, 110 << 10
 #: A prediction is accepted if the runner-up needs this many bytes and this share more.
 MARGIN_BYTES, MARGIN_SHARE = 2, 0.01
 SHORT_BYTES = 300
-LETTERS = byte_class((0x61, 0x7A), (0x80, 0xFF))
 
 
-def plain(column: pa.Array) -> list[bytes]:
-    """Lower-case letters of each text with one space in place of anything else."""
-    data, bounds = flat_bytes(column)
-    data = np.where(LETTERS[LOWER[data]], LOWER[data], 32).astype(np.uint8)
-    first = np.zeros(len(data) + 1, bool)
-    first[bounds] = True
-    keep = (data != 32) | (np.concatenate(([32], data[:-1])) != 32) & ~first[:-1]
-    border = np.concatenate(([0], np.cumsum(keep)))[bounds].tolist()
-    whole = data[keep].tobytes()
-    return [whole[a:b].strip() for a, b in zip(border, border[1:])]
+def letters(text: Column) -> Column:
+    """Lower-case letters of a text with one space in place of anything else."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "))
 
 
 def fit_dictionaries(docs: DataFrame, lang: str = "lang", text: str = "text") -> dict[str, bytes]:
@@ -38,7 +30,7 @@ def fit_dictionaries(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     Rows without language or text are left out.  ``SAMPLE_TEXTS`` texts at most are taken for each language, chosen by
     a hash of the text.
     """
-    known = docs.select(F.col(lang).alias("lang"), F.lower(text).alias("text")).where("lang is not null and text is not null")
+    known = docs.select(F.col(lang).alias("lang"), letters(F.col(text)).alias("text")).where("lang is not null and text <> ''")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # a row for each language
     if not counts:
         return {}
@@ -51,8 +43,8 @@ def fit_dictionaries(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     rows = docs.sparkSession.sql(f"""SELECT lang, text FROM (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY hash, text) AS n
                                      FROM sampled_texts) WHERE n <= {SAMPLE_TEXTS} ORDER BY lang, n""").toArrow()
     by: dict[str, list[bytes]] = {}
-    for name, body in zip(rows.column(0).to_pylist(), plain(rows.column(1).combine_chunks()) if len(rows) else []):
-        by.setdefault(name, []).append(body)
+    for name, body in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+        by.setdefault(name, []).append(body.encode())
     return {k: b" ".join(by[k])[-DICTIONARY_BYTES:] for k in sorted(by, key=lambda k: (-counts[k], k))}
 
 
@@ -64,7 +56,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
     all texts if there are no dictionaries.  Equal sizes go to the language with more training texts.
     """
     added = ["lang_pred", "score", "accepted"]
-    kept = docs.drop(*added).withColumn("_plain", F.lower(F.coalesce(text, F.lit(""))))
+    kept = docs.drop(*added).withColumn("_plain", letters(F.coalesce(text, F.lit(""))))
     fields = [f for f in kept.schema if f.name != "_plain"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "lang_pred string, score double, accepted boolean"])
     names = list(dictionaries)
@@ -78,7 +70,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
         usual, thorough = presses(6), presses(19)
         for part in text_slices(batches, "_plain"):
             best, score, sure = [], [], []
-            for body in plain(part.column("_plain")):
+            for body in map(str.encode, part.column("_plain").to_pylist()):
                 if not body or not names:
                     best.append("und")
                     score.append(0.0)

@@ -189,7 +189,7 @@ def test_languages_are_told_apart(spark, none):
     rows = [(i, " ".join(random.choices(sounds[k].split(), k=30)), k) for i, k in enumerate(["aa", "bb"] * 40)]
     known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     fit = language.fit_dictionaries(known)
-    asked = spark.createDataFrame([(0, "Kira bado bado!"), (1, "GLONK thrish"), (2, None), (3, "12 !?")], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "Kira bado bado!"), (1, "GLONK thrish"), (2, None), (3, "12 !? “…”")], "doc_id long, text string")
     got = by_id(language.identify(asked, fit), "lang_pred", "score")
     assert [got[i][0] for i in range(4)] == ["aa", "bb", "und", "und"] and all(0 <= x[1] <= 1 for x in got.values())
     assert language.fit_dictionaries(known.limit(0)) == {} and language.identify(none, fit).count() == 0
