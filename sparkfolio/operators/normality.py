@@ -47,7 +47,7 @@ def shapiro_wilk(df: DataFrame, column: str) -> DataFrame:
     """One row: column_name, n, w, p_value, reject (alpha 0.05)."""
     x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     x = x.withColumn("__g", F.lit(0))
-    ranked = ranks_by_value(x, ["__g"], "x")
+    ranked = ranks_by_value(x.withColumn("__tie", F.monotonically_increasing_id()), ["__g"], "x", ["__tie"])
     moments = x.groupBy("__g").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))
     r = ranked.join(F.broadcast(moments), "__g")
     lower = F.least(F.col("rank"), F.col("n") + 1 - F.col("rank"))

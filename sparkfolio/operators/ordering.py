@@ -1,67 +1,63 @@
 """Global orderings without a single-task window.
 
-A window with no partition key runs in one task.  These helpers split the
-order into value-range buckets, rank inside each bucket in parallel, and add
-each bucket's offset, which comes from a table of at most ``buckets`` rows.
+A window with no partition key runs in one task, and one partitioned by a group runs in one task per group.  Here rows
+are sorted in ranges over all tasks, and each range adds what the ranges before it hold.  Their sizes are all that is
+gathered: one row per range, however large the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfolio.session import ensure_checkpoint_dir
+
+RANGE_BITS = 33  # monotonically_increasing_id keeps the place within a partition in the lower 33 bits
+
 
 def seeded_hash(seed: int, cols: Sequence[str]) -> Column:
     """A 64-bit hash of the columns and a seed: the same everywhere, whatever the partitioning."""
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
 
 
-def hash_bucket(h: Column, bits: int = 10) -> Column:
-    """Order-preserving bucket 0 .. 2**bits - 1 of a signed 64-bit hash."""
-    return (F.shiftright(h, 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
-
+def with_running_totals(df: DataFrame, order: Sequence[str | Column], totals: Mapping[str, str]) -> DataFrame:
+    """Add a column per entry of ``totals`` (name: summed column) with the sum over all rows earlier in ``order``.
 
-def positions_by_hash(df: DataFrame, key_cols: Sequence[str], seed: int, name: str = "position",
-                      bits: int = 10) -> DataFrame:
-    """Number the rows 1..n in the order of a seeded hash of ``key_cols``.
-
-    Rows are ordered by (hash, keys), so the result is a permutation that
-    depends only on the seed and the rows.  Ranking happens per hash bucket;
-    bucket offsets are a running sum over at most ``2**bits`` counts.
-    """
-    h = "__h"
-    b = "__b"
-    keyed = df.withColumn(h, seeded_hash(seed, key_cols)).withColumn(b, hash_bucket(F.col(h), bits))
-    counts = keyed.groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        b, (F.sum("__n").over(Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1))).alias("__off")
-    ).fillna({"__off": 0})
-    w = Window.partitionBy(b).orderBy(F.col(h), *[F.col(c) for c in key_cols])
-    ranked = keyed.withColumn("__r", F.row_number().over(w))
-    return (
-        ranked.join(F.broadcast(offsets), b)
-        .withColumn(name, (F.col("__off") + F.col("__r")).cast("long"))
-        .drop(h, b, "__r", "__off")
-    )
-
-
-def ranks_by_value(df: DataFrame, keys: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
-    """1-based rank of every non-null value within its group, in value order.
-
-    Groups are cut into value-range buckets from an approximate sketch;
-    each bucket is ranked in its own task and shifted by the sizes of the
-    buckets below it, so a hot group is ranked in parallel.
+    Rows equal in ``order`` are sorted in one task, so add a tie-breaking column where there may be many.
     """
-    keys = list(keys)
-    vals = df.where(F.col(value).isNotNull())
-    inner = [i / buckets for i in range(1, buckets)]
-    cuts = vals.groupBy(*keys).agg(F.percentile_approx(value, inner, 10000).alias("__cuts"))
-    b = vals.join(cuts, keys).withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts")
-    sizes = b.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "__b", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
-    w = Window.partitionBy(*keys, "__b").orderBy(value)
-    return b.join(offsets, [*keys, "__b"]).withColumn("rank", F.col("__off") + F.row_number().over(w)).drop(
-        "__b", "__off")
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id())
+    placed = placed.checkpoint().withColumn("__range", F.shiftright("__at", RANGE_BITS))
+    sizes = placed.groupBy("__range").agg(*[F.sum(c).alias(f"__{n}") for n, c in totals.items()])
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", *[F.coalesce(F.sum(f"__{n}").over(earlier), F.lit(0)).alias(f"__{n}") for n in totals])
+    inside = Window.partitionBy("__range").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(F.broadcast(offsets), "__range").select(*df.columns, *[
+        (F.col(f"__{n}") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(n) for n, c in totals.items()])
+
+
+def join_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach the columns of a table with one row per group; null keys match each other."""
+    if not keys:
+        return df.crossJoin(F.broadcast(groups))  # a single row
+    right = groups.withColumnsRenamed({k: f"__g_{k}" for k in keys})
+    same = reduce(Column.__and__, [df[k].eqNullSafe(right[f"__g_{k}"]) for k in keys])
+    return df.join(right, same).drop(*[f"__g_{k}" for k in keys])
+
+
+def positions_by_hash(df: DataFrame, key_cols: Sequence[str], seed: int, name: str = "position") -> DataFrame:
+    """Number the rows 1..n in the order of a seeded hash of ``key_cols``: a permutation that depends on the seed and rows."""
+    keyed = df.withColumns({"__h": seeded_hash(seed, key_cols), "__one": F.lit(1)})
+    placed = with_running_totals(keyed, ["__h", *key_cols], {name: "__one"})
+    return placed.withColumn(name, (F.col(name) + 1).cast("long")).drop("__h", "__one")
+
+
+def ranks_by_value(df: DataFrame, keys: Sequence[str], value: str, ties: Sequence[str] = ()) -> DataFrame:
+    """1-based ``rank`` of every non-null value within its group, in the order of the value, then of ``ties``."""
+    rows = df.where(F.col(value).isNotNull()).withColumn("__one", F.lit(1))
+    placed = with_running_totals(rows, [*keys, value, *ties], {"rank": "__one"}).drop("__one")
+    first = placed.groupBy(*keys).agg(F.min("rank").alias("__first"))
+    return join_groups(placed, first, keys).withColumn("rank", F.col("rank") - F.col("__first") + 1).drop("__first")

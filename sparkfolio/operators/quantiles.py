@@ -1,107 +1,50 @@
 """Exact interpolated quantiles per group that stay parallel for hot groups.
 
-``percentile`` keeps every distinct value of a group in one task.  Here a
-group is first cut into value-range buckets from an approximate sketch
-(``percentile_approx``, bounded memory), bucket sizes give each bucket's
-starting rank, and only the few buckets that hold a wanted rank are sorted,
-each in its own task.  The answer is exact: the sketch only decides where to
-cut, never what is returned.
+``percentile`` keeps every distinct value of a group in one task.  Here equal values are counted first, so copies of one
+value never meet in a task, and the counted values are ranked in ranges over all tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfolio.operators.ordering import join_groups, with_running_totals
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str] | None = None,
-    buckets: int = 64,
-    accuracy: int = 10000,
-) -> DataFrame:
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    names: Sequence[str] | None = None) -> DataFrame:
     """Per group of ``keys``: ``n`` and the quantile at each p in ``probs``.
 
-    A quantile is linearly interpolated at 0-based position ``p * (n - 1)``
-    of the group's sorted non-null values (DuckDB ``quantile_cont``, NumPy
-    ``linear``).  Groups with no value are absent.
+    A quantile is linearly interpolated at 0-based position ``p * (n - 1)`` of the group's sorted non-null values (DuckDB
+    ``quantile_cont``, NumPy ``linear``).  Groups with no value are absent.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    vals = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    # the values are read four times below; a reliable checkpoint computes the
-    # input plan once and survives the loss of an executor
-    vals = vals.checkpoint()
-
-    inner = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__v", inner, accuracy).alias("__cuts"),
-    )
-    bucketed = vals.join(sketch.select(*keys, "__cuts"), keys).select(
-        *keys, "__v", F.size(F.filter("__cuts", lambda c: c < F.col("__v"))).alias("__b")
-    )
-    sizes = bucketed.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
-    w_off = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__cnt").over(w_off), F.lit(0)))
-
-    # wanted 0-based ranks: floor and ceil of p * (n - 1) for every p
-    wanted = sketch.select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("pidx"),
-                        (F.lit(float(p)) * (F.col("__n") - 1)).alias("pos"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("t"),
-    ).select(*keys, "t.pidx", "t.pos")
-    ranks = wanted.select(*keys, F.floor("pos").cast("long").alias("__r")).union(
-        wanted.select(*keys, F.ceil("pos").cast("long").alias("__r"))
-    ).distinct()
-    located = ranks.join(offsets, keys).where(
-        (F.col("__r") >= F.col("__off")) & (F.col("__r") < F.col("__off") + F.col("__cnt"))
-    ).select(*keys, "__b", "__off", "__r")
-
-    hot = located.select(*keys, "__b", "__off").distinct()
-    w_rank = Window.partitionBy(*keys, "__b").orderBy("__v")
-    ranked = (
-        bucketed.join(hot, [*keys, "__b"])
-        .withColumn("__r", F.col("__off") + F.row_number().over(w_rank) - 1)
-        .join(located.select(*keys, "__r"), [*keys, "__r"])
-        .select(*keys, "__r", "__v")
-    )
-    lo = ranked.withColumnRenamed("__r", "__lo").withColumnRenamed("__v", "__vlo")
-    hi = ranked.withColumnRenamed("__r", "__hi").withColumnRenamed("__v", "__vhi")
-    interp = (
-        wanted.withColumn("__lo", F.floor("pos").cast("long"))
-        .withColumn("__hi", F.ceil("pos").cast("long"))
-        .join(lo, [*keys, "__lo"])
-        .join(hi, [*keys, "__hi"])
-        .withColumn("q", F.col("__vlo") + (F.col("pos") - F.col("__lo")) * (F.col("__vhi") - F.col("__vlo")))
-    )
-    pivoted = interp.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("pidx") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)]
-    )
-    return sketch.select(*keys, F.col("__n").alias("n")).join(pivoted, keys)
+    values = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    counted = values.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__copies"))
+    placed = with_running_totals(counted, [*keys, "__v"], {"__before": "__copies"})
+    groups = placed.groupBy(*keys).agg(F.sum("__copies").alias("n"), F.min("__before").alias("__first"))
+    ranked = join_groups(placed, groups, keys).withColumn("__rank", F.col("__before") - F.col("__first"))
+
+    def value_at(rank):
+        here = (F.col("__rank") <= rank) & (rank < F.col("__rank") + F.col("__copies"))
+        return F.max(F.when(here, F.col("__v")))
+
+    ends = []
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("n") - 1)
+        ends += [value_at(F.floor(at)).alias(f"__lo{i}"), value_at(F.ceil(at)).alias(f"__hi{i}")]
+    found = ranked.groupBy(*keys).agg(F.first("n").alias("n"), *ends).where("n IS NOT NULL")
+    shares = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    return found.select(*keys, "n", *[
+        (F.col(f"__lo{i}") + (at - F.floor(at)) * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(name)
+        for i, (at, name) in enumerate(zip(shares, names))])
 
 
 def fences(q1: str, q3: str, k: float = 1.5):
     """Tukey fences (lower, upper) as column expressions."""
     iqr = F.col(q3) - F.col(q1)
     return F.col(q1) - F.lit(k) * iqr, F.col(q3) + F.lit(k) * iqr
-
-
-def nearest_rank_ok(rank: int, n: int, p: float, rel_error: float) -> bool:
-    """Whether ``rank`` (1-based) is within ``max(1, rel_error*n)`` of ``ceil(p*n)``."""
-    return abs(rank - math.ceil(p * n)) <= max(1.0, rel_error * n)

@@ -11,6 +11,8 @@ broadcast to the rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from sparkfolio.functions.text import clean_label
 from sparkfolio.operators.quantiles import exact_quantiles, fences
 from sparkfolio.session import run_folder
 from sparkfolio.sources.schemas import RAW_SCHEMAS
-from sparkfolio.sources.tables import attach_row, read_raw, write_new_table
+from sparkfolio.sources.tables import attach_row, read_csv_by_name, read_raw, write_new_table, write_report
 
 YEAR = 2019  # the year of the trips; rider age is YEAR - birth_year
 TEXT_COLS = ["trip_duration", "from_station_name", "to_station_name", "user_type", "gender"]
@@ -276,3 +278,17 @@ def ride_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_trip_quarters(spark: SparkSession, paths: dict[int, str], renames: dict[str, str]) -> DataFrame:
+    """Unite quarterly trip files (quarter: path) whose headers differ; reports the rows of each quarter and of all.
+
+    ``renames`` maps header names that differ to the trip table's.  Rows and values stay as they are in the files.
+    """
+    schema = spark.createDataFrame([], RAW_SCHEMAS["trips"]).schema
+    parts = [read_csv_by_name(spark, path, schema, renames).select(F.lit(q).alias("quarter"), "*")
+             for q, path in sorted(paths.items())]
+    folder = run_folder(spark, "trip_quarters_load")
+    trips = write_new_table(reduce(DataFrame.unionByName, parts), f"{folder}/trips")
+    write_report(trips.rollup("quarter").agg(F.count(F.lit(1)).alias("rows")), f"{folder}/rows")
+    return trips

@@ -10,6 +10,8 @@ reach the driver; both are bounded by the schema, not by the rows.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,10 +22,10 @@ from pyspark.sql import types as T
 
 from sparkfolio.operators.evaluate import classification_report, confusion_matrix, roc_curve
 from sparkfolio.operators.knn import knn_join
-from sparkfolio.operators.ordering import ranks_by_value, seeded_hash
+from sparkfolio.operators.ordering import join_groups, ranks_by_value, seeded_hash
 from sparkfolio.plans.churn_stats import parsed_total_charges, subscribers
 from sparkfolio.session import run_folder
-from sparkfolio.sources.tables import attach_row, write_new_table
+from sparkfolio.sources.tables import attach_row, write_new_table, write_report
 
 SEED = 42
 SCALED = ["tenure", "monthly_charges", "total_charges"]
@@ -33,7 +35,7 @@ TEST_SUFFIXES = ["A", "B", "C", "D", "E"]  # ids ending in these letters form th
 
 def _category_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)
-            and f.name not in ("customer_id", "churn", "total_charges")]
+            and f.name not in ("customer_id", "churn", "total_charges", "split")]
 
 
 def split_quarantine(subs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,6 +62,8 @@ def wide_features(kept: DataFrame, fit_rows: DataFrame | None = None) -> tuple[D
         by_col.setdefault(r["c"], []).append(r["v"])
     names: list[str] = []
     cols = [F.col("customer_id"), F.when(F.col("churn") == "Yes", 1).otherwise(0).alias("label")]
+    if "split" in kept.columns:
+        cols.append(F.col("split"))
     frame = attach_row(kept, span)
     for c in SCALED:
         src = F.col("total_charges_n") if c == "total_charges" else F.col(c).cast("double")
@@ -88,13 +92,12 @@ def churn_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """(key, split): within each label, the rows with the lowest seeded hashes
-    up to round(test_share * class size) are 'test'.  Ranking is bucketed, so
-    a large class is ranked in parallel."""
+    up to round(test_share * class size) are 'test'."""
     h = df.select(key, label, seeded_hash(seed, [key]).alias("__h"))
-    ranked = ranks_by_value(h, [label], "__h")
+    ranked = ranks_by_value(h, [label], "__h", [key])
     sizes = h.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     quota = F.floor(F.col("__n") * F.lit(test_share) + F.lit(0.5))
-    out = ranked.join(F.broadcast(sizes), label)
+    out = join_groups(ranked, sizes, [label])
     return out.select(key, F.when(F.col("rank") <= quota, "test").otherwise("train").alias("split"))
 
 
@@ -103,14 +106,24 @@ def churn_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return stratified_split(subscribers(spark, base_dir), "customer_id", "churn")
 
 
-def _train_test(spark: SparkSession, base_dir: str):
+class ChurnRows(NamedTuple):
+    """Training and test subscribers with their feature vectors, the feature names and the folder of this run."""
+
+    train: DataFrame
+    test: DataFrame
+    names: list[str]
+    folder: str
+
+
+def churn_rows(spark: SparkSession, base_dir: str, job: str) -> ChurnRows:
+    """Write the feature vectors of both sides once; scaling is fitted on training rows."""
     subs = subscribers(spark, base_dir)
     kept, _ = split_quarantine(subs)
-    split = stratified_split(subs, "customer_id", "churn")
-    kept = kept.join(split, "customer_id")
+    kept = kept.join(stratified_split(subs, "customer_id", "churn"), "customer_id")
     wide, names = wide_features(kept, kept.where(F.col("split") == "train"))
-    assembled = _assemble(wide.join(split, "customer_id"), names)
-    return assembled.where(F.col("split") == "train").cache(), assembled.where(F.col("split") == "test"), names
+    folder = run_folder(spark, job)
+    rows = write_new_table(_assemble(wide, names), f"{folder}/rows")
+    return ChurnRows(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), names, folder)
 
 
 def _safe(name: str) -> str:
@@ -138,13 +151,14 @@ def logistic_model(train: DataFrame):
 
 def churn_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic churn model (L2, C = 1) fit on training subscribers, scoring test ones."""
-    train, test, _ = _train_test(spark, base_dir)
-    return _scored(logistic_model(train), test)
+    train, test, _, folder = churn_rows(spark, base_dir, "churn_logistic")
+    scored = write_new_table(_scored(logistic_model(train), test), f"{folder}/scored")
+    write_report(classifier_report(scored), f"{folder}/report")
+    return scored
 
 
-def churn_logistic_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Confusion matrix and per-class precision, recall and F1 of the logistic model."""
-    scored = churn_logistic(spark, base_dir).cache()
+def classifier_report(scored: DataFrame) -> DataFrame:
+    """Confusion matrix and per-class precision, recall and F1 of scored subscribers, in long form."""
     cm = confusion_matrix(scored, "actual", "predicted", [0, 1]).select(
         F.lit("confusion").alias("part"), F.concat_ws("|", "actual", "predicted").alias("item"),
         F.col("count").cast("double").alias("value"))
@@ -160,14 +174,22 @@ def forest_model(train: DataFrame, trees: int = 100):
 
 
 def churn_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Random forest of 100 trees fit on training subscribers, scoring test ones."""
-    train, test, _ = _train_test(spark, base_dir)
-    return _scored(forest_model(train), test)
+    """Random forest of 100 trees fit on training subscribers, scoring test ones.
+
+    The per-class scores and the importance of each feature are reported beside the result.
+    """
+    train, test, names, folder = churn_rows(spark, base_dir, "churn_forest")
+    model = forest_model(train)
+    scored = write_new_table(_scored(model, test), f"{folder}/scored")
+    importances = [("importance", n, float(v)) for n, v in zip(names, model.featureImportances.toArray())]
+    write_report(classifier_report(scored).unionByName(
+        spark.createDataFrame(importances, "part string, item string, value double")), f"{folder}/report")
+    return scored
 
 
 def churn_importance_selection(spark: SparkSession, base_dir: str, min_importance: float = 0.025) -> DataFrame:
     """Forest feature importances ranked; features at or above ``min_importance`` kept."""
-    train, _, names = _train_test(spark, base_dir)
+    train, _, names, _ = churn_rows(spark, base_dir, "churn_importance_selection")
     imp = forest_model(train).featureImportances.toArray().tolist()
     rows = spark.createDataFrame(list(zip(names, [float(v) for v in imp])), "feature string, importance double")
     w = Window.orderBy(F.desc("importance"), "feature")
@@ -177,7 +199,7 @@ def churn_importance_selection(spark: SparkSession, base_dir: str, min_importanc
 
 def churn_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gradient-boosted trees fit on training subscribers, scoring test ones."""
-    train, test, _ = _train_test(spark, base_dir)
+    train, test, _, _ = churn_rows(spark, base_dir, "churn_boosted")
     model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=3, stepSize=0.1,
                           seed=SEED).fit(train)
     return _scored(model, test)
@@ -185,7 +207,7 @@ def churn_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def churn_bagging(spark: SparkSession, base_dir: str, trees: int = 10) -> DataFrame:
     """Ten bootstrapped trees on all features; probability is the share of trees voting churn."""
-    train, test, _ = _train_test(spark, base_dir)
+    train, test, _, _ = churn_rows(spark, base_dir, "churn_bagging")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=12,
                                     featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
                                     seed=SEED).fit(train)
@@ -221,7 +243,8 @@ def knn_frames(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
         .alias("tenure_s"),
         F.when(F.col("c1") == F.col("c0"), 0.0).otherwise(
             (F.col("monthly_charges") - F.col("c0")) / (F.col("c1") - F.col("c0"))).alias("monthly_charges_s"))
-    return scaled.where(~F.col("is_test")).cache(), scaled.where(F.col("is_test"))
+    scaled = write_new_table(scaled, f"{run_folder(spark, 'subscriber_points')}/rows")
+    return scaled.where(~F.col("is_test")), scaled.where(F.col("is_test"))
 
 
 def churn_knn(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -303,7 +326,7 @@ def stratified_folds(df: DataFrame, key: str, label: str, folds: int = 5, seed:
     """(key, fold 1..folds): seeded ranks within each label dealt round-robin,
     so fold sizes per class differ by at most one."""
     h = df.select(key, label, seeded_hash(seed, [key]).alias("__h"))
-    return ranks_by_value(h, [label], "__h").select(key, ((F.col("rank") - 1) % folds + 1).cast("int").alias("fold"))
+    return ranks_by_value(h, [label], "__h", [key]).select(key, ((F.col("rank") - 1) % folds + 1).cast("int").alias("fold"))
 
 
 def churn_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
@@ -312,7 +335,8 @@ def churn_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -
     wide, names = wide_features(kept)
     fold_of = stratified_folds(kept, "customer_id", "churn", folds)
     data = _assemble(wide.withColumn("split", F.lit("all")), names).join(fold_of, "customer_id")
-    ckpt = write_new_table(data, f"{run_folder(spark, 'churn_cross_validation')}/folds")
+    folder = run_folder(spark, "churn_cross_validation")
+    ckpt = write_new_table(data, f"{folder}/folds")
     rows = []
     for i in range(1, folds + 1):
         train = ckpt.where(F.col("fold") != i)
@@ -320,15 +344,12 @@ def churn_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -
         scored = _scored(logistic_model(train), test)
         auc = roc_curve(scored, F.col("actual") == 1, "probability").select("auc").first()["auc"]
         rows.append((i, test.count(), float(auc) if auc is not None else None))
-    return spark.createDataFrame(rows, "fold int, test_rows bigint, auc double")
+    scores = spark.createDataFrame(rows, "fold int, test_rows bigint, auc double")
+    write_report(cross_validation_summary(scores), f"{folder}/summary")
+    return scores
 
 
 def cross_validation_summary(scores: DataFrame) -> DataFrame:
     """Mean, population deviation and 2.5-97.5% range of fold scores."""
     return scores.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("sd_auc"),
                       F.percentile("auc", 0.025).alias("low_auc"), F.percentile("auc", 0.975).alias("high_auc"))
-
-
-def auc_of(scored: DataFrame) -> float | None:
-    row = roc_curve(scored, F.col("actual") == 1, "probability").select("auc").first()
-    return None if row is None else row["auc"]

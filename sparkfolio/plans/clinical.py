@@ -4,7 +4,7 @@ index classes and key conflicts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.numbers import band
@@ -23,16 +23,41 @@ def whole_years(days):
     return F.when(days > 365, F.floor(days / F.lit(365.25)))
 
 
+def age_on(date: Column) -> Column:
+    """Whole years from ``birth_date`` to a date; a date within the year before birth counts as 0."""
+    age = F.floor(F.datediff(date, F.col("birth_date")) / F.lit(365.25)).cast("int")
+    return F.when(age == -1, F.lit(0)).otherwise(age)
+
+
+def age_date(cutoff: str) -> Column:
+    return F.coalesce(F.col("death_date"), F.lit(cutoff).cast("date"))
+
+
 def patient_ages(spark: SparkSession, base_dir: str, cutoff: str = AGE_CUTOFF) -> DataFrame:
     """Age in whole years at death or at the cut-off date."""
     p = read_raw(spark, base_dir, "patients")
-    age_date = F.coalesce(F.col("death_date"), F.lit(cutoff).cast("date"))
-    age = F.floor(F.datediff(age_date, F.col("birth_date")) / F.lit(365.25)).cast("int")
-    return p.select("patient_id", "birth_date", age_date.alias("age_date"),
-                    F.when(age == -1, F.lit(0)).otherwise(age).alias("age"),
+    return p.select("patient_id", "birth_date", age_date(cutoff).alias("age_date"), age_on(age_date(cutoff)).alias("age"),
                     F.col("death_date").isNotNull().alias("deceased"))
 
 
+def patient_population(spark: SparkSession, base_dir: str, cutoff: str = AGE_CUTOFF) -> DataFrame:
+    """Shares, deaths and ages of all patients and by gender, ethnicity and race.
+
+    Ages take few distinct values, so their exact median needs no sorting.
+    """
+    p = read_raw(spark, base_dir, "patients").withColumn("age", age_on(age_date(cutoff)))
+    levels = [F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("level"))]
+    levels += [F.struct(F.lit(c).alias("dimension"), F.col(c).alias("level")) for c in ("gender", "ethnicity", "race")]
+    rows = p.select(F.explode(F.array(*levels)).alias("d"), "age", "birth_date", "death_date").select("d.*", "*").drop("d")
+    per = rows.groupBy("dimension", "level").agg(
+        F.count(F.lit(1)).alias("patients"), F.count("death_date").alias("deceased"),
+        F.count_if(F.col("death_date") < F.col("birth_date")).alias("death_before_birth"), F.min("age").alias("min_age"),
+        F.max("age").alias("max_age"), F.avg("age").alias("mean_age"), F.median("age").alias("median_age"))
+    return attach_row(per, p.agg(F.count(F.lit(1)).alias("__all"))).select(
+        "dimension", "level", "patients", (F.lit(100.0) * F.col("patients") / F.col("__all")).alias("share_pct"), "deceased",
+        "death_before_birth", "min_age", "max_age", "mean_age", "median_age")
+
+
 def durations(spark: SparkSession, base_dir: str) -> DataFrame:
     d = read_raw(spark, base_dir, "diagnoses").distinct()
     p = read_raw(spark, base_dir, "patients").select("patient_id", "death_date")

@@ -57,3 +57,13 @@ PATIENTS_SHARING_NAME_SQL = f"""
 WITH p AS (SELECT *, {_strip('first_name')} AS f, {_strip('last_name')} AS l FROM patients),
 c AS (SELECT f, l, count(*) AS name_count FROM p GROUP BY 1, 2 HAVING count(*) >= 2)
 SELECT patient_id, first_name, last_name, birth_date, name_count FROM p JOIN c USING (f, l)"""
+
+PATIENT_POPULATION_SQL = """WITH p AS (SELECT *, CASE WHEN years = -1 THEN 0 ELSE years END AS age FROM (
+      SELECT *, floor((coalesce(death_date, DATE '2020-04-05') - birth_date) / 365.25) AS years FROM patients)),
+d AS (SELECT 'all' AS dimension, 'all' AS level, * FROM p UNION ALL SELECT 'gender', gender, * FROM p
+      UNION ALL SELECT 'ethnicity', ethnicity, * FROM p UNION ALL SELECT 'race', race, * FROM p)
+SELECT dimension, level, count(*) AS patients, 100.0 * count(*) / (SELECT count(*) FROM patients) AS share_pct,
+       count(death_date) AS deceased, count(*) FILTER (WHERE death_date < birth_date) AS death_before_birth,
+       CAST(min(age) AS INTEGER) AS min_age, CAST(max(age) AS INTEGER) AS max_age, avg(age) AS mean_age,
+       median(age) AS median_age
+FROM d GROUP BY 1, 2"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,14 @@ from pyspark.sql import types as T
 from sparkfolio.sources.schemas import RAW_SCHEMAS
 
 
+#: Comma-separated text that keeps every value: quotes doubled, line breaks and outer spaces kept, null marked by a control
+#: character to tell it from empty text, times to the microsecond.
+TEXT_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "nullValue": "\u0001",
+}
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a table stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -39,6 +48,18 @@ def read_csv(
     return reader.schema(schema).csv(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, renames: dict[str, str]) -> DataFrame:
+    """Read text written with :data:`TEXT_OPTIONS`, whose headers may differ from ``schema`` in names and order.
+
+    ``renames`` maps other header names to those of ``schema``.  A missing column raises an error.
+    """
+    header = spark.read.options(**TEXT_OPTIONS).csv(path).columns
+    names = [renames.get(h, h) for h in header]
+    declared = T.StructType([T.StructField(h, schema[n].dataType) for h, n in zip(header, names)])
+    rows = spark.read.options(**TEXT_OPTIONS).schema(declared).csv(path)
+    return rows.toDF(*names).select(*schema.names)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Export a table as delimited text with a header row."""
     df.write.mode(mode).option("header", "true").csv(path)
@@ -67,6 +88,12 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a small report table beside a job's result and log where it is."""
+    logging.getLogger(__name__).info("report written to %s", path)
+    return write_new_table(report, path)
+
+
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row.
 

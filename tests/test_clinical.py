@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     ("patient_ages", clinical.patient_ages, clinical_sql.PATIENT_AGES_SQL),
+    ("patient_population", clinical.patient_population, clinical_sql.PATIENT_POPULATION_SQL),
     ("condition_durations", clinical.condition_durations, clinical_sql.CONDITION_DURATIONS_SQL),
     ("condition_duration_means", clinical.condition_duration_means, clinical_sql.CONDITION_DURATION_MEANS_SQL),
     ("top_chronic_patients", clinical.top_chronic_patients, clinical_sql.TOP_CHRONIC_PATIENTS_SQL),
