@@ -16,6 +16,8 @@ already aggregated, key-bounded tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from sparkfolio.functions.numbers import lift_pct, pct
 from sparkfolio.functions.text import clean_text
 from sparkfolio.operators.ordering import positions_by_hash
 from sparkfolio.operators.quantiles import exact_quantiles, fences
-from sparkfolio.sources.tables import read_raw, write_stage
+from sparkfolio.session import run_folder
+from sparkfolio.sources.tables import attach_row, read_raw, write_new_table, write_report
 
 NO_HOLIDAY = "não houve feriado"  # label of a day without a holiday (kind and fixed flag too)
 CLOSED = "fechado"  # holiday kind meaning the store is closed
@@ -101,18 +104,27 @@ def holiday_days(holidays: DataFrame) -> DataFrame:
     )
 
 
-def build_mart(sales: DataFrame, shops: DataFrame, events: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The wide store-section-day table, with two extra columns
-    ``opens_tod``/``closes_tod`` (``HH:mm:ss``) used by schedule KPIs."""
-    s = clean_sales(sales)
+def join_steps(sales: DataFrame, shops: DataFrame, events: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
+    """The sales rows before any join and after each left join, by step name."""
+    day = ["store_id", "store_name", "sale_date"]
+    with_shops = sales.join(shops, ["section_id", "store_name"], "left")
+    with_events = with_shops.join(events, day, "left")
+    return {"sales": sales, "shops": with_shops, "events": with_events, "holidays": with_events.join(holidays, day, "left")}
+
+
+def mart_steps(sales: DataFrame, shops: DataFrame, events: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
+    """Join cleaned sales to the other raw tables, each reduced to one row per
+    join key first, so that no join multiplies sales rows."""
     sh = clean_shops(shops).select(
         "section_id", "store_name", "store_id", "section", "city", "region", "staff", "skus", "tills",
         "self_checkouts", "opens_at", "closes_at",
     )
-    # shops are unique per section_id, so this join never multiplies sales rows
-    joined = s.join(sh, ["section_id", "store_name"], "left")
-    joined = joined.join(event_days(events), ["store_id", "store_name", "sale_date"], "left")
-    joined = joined.join(holiday_days(holidays), ["store_id", "store_name", "sale_date"], "left")
+    return join_steps(sales, sh, event_days(events), holiday_days(holidays))
+
+
+def wide_rows(joined: DataFrame) -> DataFrame:
+    """Mart columns from fully joined sales rows, with two extra columns
+    ``opens_tod``/``closes_tod`` (``HH:mm:ss``) used by schedule KPIs."""
     return joined.select(
         "section_id", "store_id", "store_name", "section", "city", "region", "sale_date", "units", "revenue",
         "skus_added", "skus_removed", "price_var_up", "price_var_down", "staff", "skus", "tills", "self_checkouts",
@@ -131,23 +143,33 @@ def build_mart(sales: DataFrame, shops: DataFrame, events: DataFrame, holidays:
 
 def load_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the four raw tables and build the mart (with schedule extras)."""
-    return build_mart(
-        read_raw(spark, base_dir, "section_sales"),
-        read_raw(spark, base_dir, "shops"),
-        read_raw(spark, base_dir, "store_events"),
-        read_raw(spark, base_dir, "store_holidays"),
-    )
+    sales = clean_sales(read_raw(spark, base_dir, "section_sales"))
+    dimensions = [read_raw(spark, base_dir, t) for t in ("shops", "store_events", "store_holidays")]
+    return wide_rows(mart_steps(sales, *dimensions)["holidays"])
 
 
 def store_day_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """One wide row per cleaned distinct sales row: shop attributes, event
-    count and holiday labels attached."""
-    return load_mart(spark, base_dir).select(*MART_COLS)
+    count and holiday labels attached.
 
+    Written partitioned by year, for jobs that read some years only, beside
+    the row counts before and after each join.
+    """
+    folder = run_folder(spark, "store_day_mart")
+    sales = write_new_table(clean_sales(read_raw(spark, base_dir, "section_sales")), f"{folder}/sales")
+    steps = mart_steps(sales, *[read_raw(spark, base_dir, t) for t in ("shops", "store_events", "store_holidays")])
+    write_report(step_counts(steps), f"{folder}/join_counts")
+    return write_new_table(wide_rows(steps["holidays"]).select(*MART_COLS), f"{folder}/mart", partition_by=["year"])
 
-def write_mart(mart: DataFrame, path: str) -> None:
-    """Persist the mart partitioned by year, for jobs that read one year."""
-    write_stage(mart.select(*MART_COLS), path, partition_by=["year"])
+
+def step_counts(steps: dict[str, DataFrame]) -> DataFrame:
+    """Rows before and after each join: (step, rows_in, rows_out)."""
+    names = list(steps)
+    return reduce(DataFrame.unionByName, [
+        attach_row(steps[after].agg(F.count(F.lit(1)).alias("rows_out")),
+                   steps[before].agg(F.count(F.lit(1)).alias("rows_in")))
+        .select(F.lit(after).alias("step"), "rows_in", "rows_out")
+        for before, after in zip(names, names[1:])])
 
 
 # --------------------------------------------------------------------------- helpers
@@ -207,14 +229,14 @@ def yearly_revenue(mart: DataFrame) -> DataFrame:
     )
 
 
-def yearly_revenue_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+def yearly_revenue_growth(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Chain revenue per year, growth on the previous year, stores selling and revenue per store."""
-    return yearly_revenue(load_mart(spark, base_dir))
+    return yearly_revenue(mart or load_mart(spark, base_dir))
 
 
-def store_revenue_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+def store_revenue_ranking(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Competition rank of stores by yearly revenue within each year."""
-    mart = _store_rows(load_mart(spark, base_dir))
+    mart = _store_rows(mart or load_mart(spark, base_dir))
     per = mart.groupBy("year", "store_id").agg(
         F.min("store_name").alias("store_name"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
     )
@@ -223,13 +245,13 @@ def store_revenue_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.rank().over(w).cast("int").alias("revenue_rank"))
 
 
-def staffing_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+def staffing_gap(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Pair the i-th store by revenue with the i-th largest headcount.
 
     A store whose own headcount is below the paired one is flagged as
     understaffed for its revenue position.
     """
-    mart = _store_rows(load_mart(spark, base_dir)).where(F.col("staff").isNotNull())
+    mart = _store_rows(mart or load_mart(spark, base_dir)).where(F.col("staff").isNotNull())
     per = mart.groupBy("store_id").agg(
         F.min("store_name").alias("store_name"),
         F.sum("revenue").alias("revenue"),
@@ -249,15 +271,15 @@ def staffing_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def event_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+def event_lift(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Percent lift of mean units and revenue per section-day on event days."""
-    mart = load_mart(spark, base_dir)
+    mart = mart or load_mart(spark, base_dir)
     return _lift_rows(mart, F.col("event_count") > 0, [])
 
 
-def holiday_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+def holiday_lift(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Percent lift of mean units and revenue per section-day on holidays."""
-    mart = load_mart(spark, base_dir)
+    mart = mart or load_mart(spark, base_dir)
     return _lift_rows(mart, F.col("holiday_description") != F.lit(NO_HOLIDAY), [])
 
 
@@ -286,9 +308,9 @@ def monthly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def opening_hours_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
+def opening_hours_productivity(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Schedule label, hours open per day and revenue per open hour, per store."""
-    mart = _store_rows(load_mart(spark, base_dir)).where(F.col("opens_tod").isNotNull() & F.col("closes_tod").isNotNull())
+    mart = _store_rows(mart or load_mart(spark, base_dir)).where("opens_tod IS NOT NULL AND closes_tod IS NOT NULL")
     per = mart.groupBy("store_id").agg(
         F.min("store_name").alias("store_name"),
         F.min("opens_tod").alias("o"),
@@ -311,9 +333,9 @@ def opening_hours_productivity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def till_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def till_share(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Self-checkout share of a store's tills and revenue per till."""
-    mart = _store_rows(load_mart(spark, base_dir))
+    mart = _store_rows(mart or load_mart(spark, base_dir))
     per = mart.groupBy("store_id").agg(
         F.max("tills").alias("tills"), F.max("self_checkouts").alias("self_checkouts"),
         F.sum("revenue").alias("revenue"),
@@ -327,9 +349,9 @@ def till_share(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def price_change_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_change_mix(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """How often each section's days show price increases or decreases."""
-    mart = load_mart(spark, base_dir).where(F.col("section").isNotNull())
+    mart = (mart or load_mart(spark, base_dir)).where(F.col("section").isNotNull())
     per = mart.groupBy("section").agg(
         F.count(F.lit(1)).alias("day_rows"),
         F.count_if(F.col("price_var_up") > 0).alias("up_rows"),
@@ -427,50 +449,38 @@ def sales_join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     The holiday step joins the raw (distinct, name-cleaned) holiday rows
     without reducing them, to expose store-days with two holidays.
     """
-    sales = clean_sales(read_raw(spark, base_dir, "section_sales"))
-    shops = clean_shops(read_raw(spark, base_dir, "shops")).select(
-        "section_id", "store_name", "store_id", F.lit(True).alias("__m_shop"))
-    ev = event_days(read_raw(spark, base_dir, "store_events")).withColumn("__m_ev", F.lit(True))
-    hol = read_raw(spark, base_dir, "store_holidays").select(
+    sales = write_new_table(clean_sales(read_raw(spark, base_dir, "section_sales")),
+                            f"{run_folder(spark, 'sales_join_audit')}/sales")
+    shops = clean_shops(read_raw(spark, base_dir, "shops")).select("section_id", "store_name", "store_id")
+    events = event_days(read_raw(spark, base_dir, "store_events"))
+    holidays = read_raw(spark, base_dir, "store_holidays").select(
         "store_id", clean_text("store_name").alias("store_name"), F.col("holiday_date").alias("sale_date"),
         F.col("description").alias("h_description"), "kind", "fixed",
-    ).distinct().withColumn("__m_h", F.lit(True))
-
-    s1 = sales.join(shops, ["section_id", "store_name"], "left")
-    s2 = s1.join(ev, ["store_id", "store_name", "sale_date"], "left")
-    s3 = s2.join(hol, ["store_id", "store_name", "sale_date"], "left")
-
-    def step(name: str, left: DataFrame, out: DataFrame, marker: str) -> DataFrame:
-        counted = [
-            left.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_in").alias("metric"), "v"),
-            out.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_out").alias("metric"), "v"),
-            out.agg(F.count_if(F.col(marker).isNull()).alias("v")).select(F.lit("unmatched").alias("metric"), "v"),
-            out.distinct().agg(F.count(F.lit(1)).alias("v"))
-            .select(F.lit("distinct_out").alias("metric"), "v"),
-        ]
-        rows = counted[0]
-        for c in counted[1:]:
-            rows = rows.unionByName(c)
-        return rows.withColumn("step", F.lit(name))
-
-    long = step("shops", sales, s1, "__m_shop").unionByName(step("events", s1, s2, "__m_ev")).unionByName(
-        step("holidays", s2, s3, "__m_h"))
+    ).distinct()
+    steps = join_steps(sales, *[d.withColumn(f"in_{name}", F.lit(True)) for name, d in
+                                (("shops", shops), ("events", events), ("holidays", holidays))])
 
-    def metric(m: str):
-        return F.max(F.when(F.col("metric") == m, F.col("v"))).cast("long")
+    def quality(name: str) -> DataFrame:
+        rows = steps[name]
+        copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+        return copies.agg(
+            F.coalesce(F.sum(F.when(F.col(f"in_{name}").isNull(), F.col("copies"))), F.lit(0)).alias("unmatched"),
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_rows"),
+        ).select(F.lit(name).alias("step"), "*")
 
-    return long.groupBy("step").agg(
-        metric("rows_in").alias("rows_in"), metric("rows_out").alias("rows_out"),
-        metric("unmatched").alias("unmatched"), (metric("rows_out") - metric("distinct_out")).alias("repeated_rows"),
-    )
+    found = reduce(DataFrame.unionByName, [quality(name) for name in ("shops", "events", "holidays")])
+    return step_counts(steps).join(found, "step").select("step", "rows_in", "rows_out", "unmatched", "repeated_rows")
 
 
 def retail_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The retail KPI report as one long table (kpi, key, measure, value).
 
     Combines yearly growth, store rankings, staffing gap, assortment,
-    schedules, tills, price-change mix and event and holiday lift.
+    schedules, tills, price-change mix and event and holiday lift.  The mart
+    is written once and every part reads the columns it needs from it.
     """
+    mart = write_new_table(load_mart(spark, base_dir), f"{run_folder(spark, 'retail_kpi_report')}/mart")
+
     def long(df: DataFrame, kpi: str, key_cols: list[str], measures: list[str]) -> DataFrame:
         key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]) if key_cols else F.lit("")
         return df.select(
@@ -480,23 +490,23 @@ def retail_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
         ).select("kpi", "key", "r.measure", "r.value")
 
     parts = [
-        long(yearly_revenue_growth(spark, base_dir), "yearly_revenue_growth", ["year"],
+        long(yearly_revenue_growth(spark, base_dir, mart), "yearly_revenue_growth", ["year"],
              ["revenue", "growth_pct", "store_count", "revenue_per_store"]),
-        long(store_revenue_ranking(spark, base_dir), "store_revenue_ranking", ["year", "store_id"],
+        long(store_revenue_ranking(spark, base_dir, mart), "store_revenue_ranking", ["year", "store_id"],
              ["revenue", "revenue_rank"]),
-        long(staffing_gap(spark, base_dir), "staffing_gap", ["store_id"], ["revenue", "staff", "paired_staff",
+        long(staffing_gap(spark, base_dir, mart), "staffing_gap", ["store_id"], ["revenue", "staff", "paired_staff",
                                                                             "staff_gap"]),
         long(assortment_sku_totals(spark, base_dir), "assortment_sku_totals", [],
              ["store_count", "skus_total", "skus_distinct_sum", "skus_max", "skus_min"]),
-        long(opening_hours_productivity(spark, base_dir), "opening_hours_productivity", ["store_id", "schedule"],
+        long(opening_hours_productivity(spark, base_dir, mart), "opening_hours_productivity", ["store_id", "schedule"],
              ["hours_open", "open_days", "revenue_per_open_hour"]),
-        long(till_share(spark, base_dir), "till_share", ["store_id"],
+        long(till_share(spark, base_dir, mart), "till_share", ["store_id"],
              ["self_checkout_share_pct", "revenue_per_till"]),
-        long(price_change_mix(spark, base_dir), "price_change_mix", ["section"], ["up_share_pct", "down_share_pct"]),
-        long(event_lift(spark, base_dir), "event_lift", ["measure"], ["mean_treated", "mean_control", "lift_pct"]),
-        long(holiday_lift(spark, base_dir), "holiday_lift", ["measure"], ["mean_treated", "mean_control", "lift_pct"]),
+        long(price_change_mix(spark, base_dir, mart), "price_change_mix", ["section"],
+             ["up_share_pct", "down_share_pct"]),
+        long(event_lift(spark, base_dir, mart), "event_lift", ["measure"],
+             ["mean_treated", "mean_control", "lift_pct"]),
+        long(holiday_lift(spark, base_dir, mart), "holiday_lift", ["measure"],
+             ["mean_treated", "mean_control", "lift_pct"]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

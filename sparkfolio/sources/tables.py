@@ -65,27 +65,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("header", "true").csv(path)
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Hand a typed table to the next job as Parquet, optionally partitioned."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`write_stage`."""
-    return spark.read.parquet(path)
-
-
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table to a fresh location (never replacing anything) and
-    return it read back, which also cuts the lineage of what produced it."""
+    """Write a table to a fresh location (never replacing anything) and return
+    it read back with the same columns, which also cuts the lineage of what
+    produced it."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written  # partition columns are read last
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from sparkfolio.plans import retail, retail_sql
+from sparkfolio.sources.schemas import RAW_SCHEMAS
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -66,3 +69,50 @@ def test_join_audit_counts(spark, sf):
     assert rows["events"].rows_out == rows["events"].rows_in
     assert rows["holidays"].rows_out > rows["holidays"].rows_in  # store-days with two holidays
     assert [rows[k].repeated_rows for k in ("shops", "events", "holidays")] == [0, 0, 0]
+
+
+def test_mart_is_written_by_year_with_its_join_counts(spark, sf):
+    mart = retail.store_day_mart(spark, sf)
+    folder = mart.inputFiles()[0].split("/mart/")[0]
+    assert all("/year=" in f for f in mart.inputFiles())
+    counts = {r.step: (r.rows_in, r.rows_out) for r in spark.read.parquet(f"{folder}/join_counts").collect()}
+    assert counts == dict.fromkeys(("shops", "events", "holidays"), (mart.count(), mart.count()))
+
+
+def small_chain(spark, folder: str) -> str:
+    """Two stores over two days of two years: one event, two holidays on one day, one sale of an unknown store."""
+    day, later = dt.date(2022, 5, 2), dt.date(2023, 5, 2)
+    opens, closes = dt.datetime(2022, 1, 1, 8), dt.datetime(2022, 1, 1, 20)
+    tables = {
+        "shops": [(1, 10, 1, 1, "North", "Fish", "A", "R", opens, closes, 1.0, 5, 100, 3, 1),
+                  (2, 20, 1, 1, "South", "Fish", "A", "R", opens, closes, 1.0, 9, 200, 2, 2)],
+        "section_sales": [(1, "North", day, 10, 100.0, 0, 0, 0.0, 0.0), (1, " North ", day, 10, 100.0, 0, 0, 0.0, 0.0),
+                          (1, "North", later, 20, 300.0, 0, 0, 1.0, 0.0), (2, "South", day, 5, 50.0, 0, 0, 0.0, 1.0),
+                          (3, "West", day, 1, 7.0, 0, 0, 0.0, 0.0)],
+        "store_events": [(10, "North", "sale", later, None)],
+        "store_holidays": [(20, "South", day, "x", "aberto", "Sim"), (20, "South", day, "y", "aberto", "Sim")],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_join_audit_of_a_small_chain(spark, tmp_path):
+    rows = {r.step: tuple(r)[1:] for r in retail.sales_join_audit(spark, small_chain(spark, str(tmp_path))).collect()}
+    assert rows == {"shops": (4, 4, 1, 0), "events": (4, 4, 3, 0), "holidays": (4, 5, 3, 0)}
+
+
+def test_kpi_report_of_a_small_chain(spark, tmp_path):
+    report = retail.retail_kpi_report(spark, small_chain(spark, str(tmp_path)))
+    assert len({f.rsplit("/", 1)[0] for f in report.inputFiles()}) <= 3  # the written mart and the shop table
+    got = {(r.kpi, r.key, r.measure): r.value for r in report.collect()}
+    assert got["yearly_revenue_growth", "2022", "revenue"] == 157.0
+    assert got["yearly_revenue_growth", "2023", "growth_pct"] == 91.08
+    assert got["store_revenue_ranking", "2022|20", "revenue_rank"] == 2
+    assert got["staffing_gap", "10", "staff_gap"] == -4
+    assert got["assortment_sku_totals", "", "skus_total"] == 300
+    assert got["opening_hours_productivity", "20|08:00:00 - 20:00:00", "hours_open"] == 12
+    assert got["till_share", "20", "self_checkout_share_pct"] == 50
+    assert got["price_change_mix", "Fish", "up_share_pct"] == 33.33
+    assert got["event_lift", "units", "mean_treated"] == 20
+    assert got["holiday_lift", "revenue", "mean_treated"] == 50
