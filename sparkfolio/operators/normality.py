@@ -13,13 +13,10 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkfolio.operators.distributions import normal_ppf, normal_sf
+from sparkfolio.operators.distributions import normal_ppf, normal_ppf_column, normal_sf
 from sparkfolio.operators.ordering import ranks_by_value
 
 # Royston (1992) polynomial coefficients, lowest order first
@@ -36,13 +33,6 @@ def _poly(c: list[float], x: float) -> float:
     return sum(coef * x ** i for i, coef in enumerate(c))
 
 
-@F.pandas_udf(T.DoubleType())
-def _score(j: pd.Series, n: pd.Series) -> pd.Series:
-    """Normal score of lower-half order statistic j out of n (vectorised per batch)."""
-    p = (j.to_numpy(dtype="float64") - 0.375) / (n.to_numpy(dtype="float64") + 0.25)
-    return pd.Series(np.fromiter((normal_ppf(v) for v in p), dtype="float64", count=len(p)))
-
-
 def shapiro_wilk(df: DataFrame, column: str) -> DataFrame:
     """One row: column_name, n, w, p_value, reject (alpha 0.05)."""
     x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
@@ -52,7 +42,8 @@ def shapiro_wilk(df: DataFrame, column: str) -> DataFrame:
     r = ranked.join(F.broadcast(moments), "__g")
     lower = F.least(F.col("rank"), F.col("n") + 1 - F.col("rank"))
     sign = F.when(F.col("rank") * 2 < F.col("n") + 1, -1.0).when(F.col("rank") * 2 > F.col("n") + 1, 1.0).otherwise(0.0)
-    r = r.withColumn("j", lower).withColumn("sign", sign).withColumn("m", _score(F.col("j"), F.col("n")))
+    r = r.withColumn("j", lower).withColumn("sign", sign).withColumn(
+        "m", normal_ppf_column((F.col("j") - 0.375) / (F.col("n") + 0.25)))
     # pass 1: sum of squares and the sum of squared lower-half scores
     first = r.groupBy("__g", "n").agg(
         F.sum(F.pow(F.col("x") - F.col("mean"), 2)).alias("ssq"),

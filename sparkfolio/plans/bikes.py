@@ -21,7 +21,7 @@ from sparkfolio.functions.text import clean_label
 from sparkfolio.operators.quantiles import exact_quantiles, fences
 from sparkfolio.session import run_folder
 from sparkfolio.sources.schemas import RAW_SCHEMAS
-from sparkfolio.sources.tables import attach_row, read_csv_by_name, read_raw, write_new_table, write_report
+from sparkfolio.sources.tables import attach_row, read_csv, read_raw, write_new_table, write_report
 
 YEAR = 2019  # the year of the trips; rider age is YEAR - birth_year
 TEXT_COLS = ["trip_duration", "from_station_name", "to_station_name", "user_type", "gender"]
@@ -259,8 +259,8 @@ def trip_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ride_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bike-share usage report in long form: use by hour, weekday, station,
-    age band, gender and user type, from the cleaned (unioned) trips."""
-    kept = clean_trips(spark, base_dir)
+    age band, gender and user type, from trips cleaned once for all parts."""
+    kept = write_new_table(clean_trips(spark, base_dir), f"{run_folder(spark, 'ride_usage_report')}/clean")
 
     def dim(name: str, col) -> DataFrame:
         per = kept.groupBy("user_type", col.alias("level")).agg(
@@ -274,10 +274,7 @@ def ride_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
         dim("age_band", band("age", AGE_EDGES, AGE_LABELS)), dim("start_station", F.col("from_station_id")),
         dim("user_type", F.col("user_type")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_trip_quarters(spark: SparkSession, paths: dict[int, str], renames: dict[str, str]) -> DataFrame:
@@ -286,7 +283,7 @@ def load_trip_quarters(spark: SparkSession, paths: dict[int, str], renames: dict
     ``renames`` maps header names that differ to the trip table's.  Rows and values stay as they are in the files.
     """
     schema = spark.createDataFrame([], RAW_SCHEMAS["trips"]).schema
-    parts = [read_csv_by_name(spark, path, schema, renames).select(F.lit(q).alias("quarter"), "*")
+    parts = [read_csv(spark, path, schema, renames).select(F.lit(q).alias("quarter"), "*")
              for q, path in sorted(paths.items())]
     folder = run_folder(spark, "trip_quarters_load")
     trips = write_new_table(reduce(DataFrame.unionByName, parts), f"{folder}/trips")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkfolio.operators.quality import cardinality, duplicate_count, table_profile
 from sparkfolio.session import run_folder
 from sparkfolio.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from sparkfolio.sources.tables import read_raw
+from sparkfolio.sources.tables import read_raw, write_new_table
 
 AUDIT_SCHEMA = "table_name string, status string, row_count bigint, column_count int, column_names string, seconds double"
 
@@ -43,20 +43,19 @@ def cardinality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union_all([cardinality(read_raw(spark, base_dir, t), t) for t in RAW_TABLES])
 
 
-def ingest(spark: SparkSession, base_dir: str, namespace: str, tables: list[str] | None = None,
-           location: str | None = None) -> DataFrame:
+def ingest(spark: SparkSession, base_dir: str, namespace: str, tables: list[str] | None = None) -> DataFrame:
     """Load raw tables into catalog tables ``namespace.<name>``, never replacing one.
 
     Each source is read with its declared schema and written unchanged.  An
     existing target is reported as 'exists' and left alone; a failure is
     reported as 'failed' and the other tables go on.  Running again after a
-    stop therefore loads only the missing tables.  Returns one audit row per
-    source table.
+    stop therefore loads only the missing tables.  Each attempt writes to a
+    folder of its own and the table is registered once its files are whole, so
+    files left by a stopped run never stand in the way.  Returns one audit row
+    per source table.
     """
-    if location:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    else:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    attempt = run_folder(spark, f"ingest/{namespace}")
     audit = []
     for name in tables or RAW_TABLES:
         schema = RAW_SCHEMAS[name]
@@ -67,8 +66,8 @@ def ingest(spark: SparkSession, base_dir: str, namespace: str, tables: list[str]
             audit.append((name, "exists", None, len(cols), ",".join(cols), 0.0))
             continue
         try:
-            df = read_raw(spark, base_dir, name, schema)
-            df.write.mode("errorifexists").saveAsTable(target)
+            write_new_table(read_raw(spark, base_dir, name, schema), f"{attempt}/{name}")
+            spark.catalog.createTable(f"{namespace}.{name}", f"{attempt}/{name}", "parquet", schema)
             written = spark.table(target).count()
             audit.append((name, "written", written, len(cols), ",".join(cols), round(time.time() - start, 3)))
         except Exception:  # one failed table never stops the others
@@ -77,9 +76,9 @@ def ingest(spark: SparkSession, base_dir: str, namespace: str, tables: list[str]
 
 
 def ingest_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load every raw table into a fresh namespace of this run and audit it."""
-    namespace = f"raw_{uuid.uuid4().hex[:12]}"
-    return ingest(spark, base_dir, namespace, location=run_folder(spark, "ingest_raw_tables"))
+    """Load every raw table of a folder into the namespace of that folder and
+    audit it; a run after a stop goes on in the same namespace."""
+    return ingest(spark, base_dir, f"raw_{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}")
 
 
 def subscriber_id_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ aggregate, so no table is ever crossed with another.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,9 +76,9 @@ def monthly_volume(clean: DataFrame) -> DataFrame:
         "net_amount")
 
 
-def monthly_purchase_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_purchase_volume(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Monthly purchases, returns, units and amounts, empty months as zero."""
-    return monthly_volume(clean_purchases(spark, base_dir))
+    return monthly_volume(clean or clean_purchases(spark, base_dir))
 
 
 def weekly_purchase_volume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,10 +98,10 @@ def weekly_purchase_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return chain.select(*cols).unionByName(split.select(*cols))
 
 
-def return_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def return_rate_by_category(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Return rate by product category and subcategory, by rows and by quantity."""
     r = F.col("is_return")
-    per = clean_purchases(spark, base_dir).groupBy("prod_cat", "prod_subcat").agg(
+    per = (clean or clean_purchases(spark, base_dir)).groupBy("prod_cat", "prod_subcat").agg(
         F.count_if(~r).alias("purchase_rows"), F.count_if(r).alias("return_rows"),
         F.coalesce(F.sum(F.when(~r, F.col("qty"))), F.lit(0)).cast("long").alias("units_bought"),
         F.coalesce(-F.sum(F.when(r, F.col("qty"))), F.lit(0)).cast("long").alias("units_returned"))
@@ -107,10 +109,10 @@ def return_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
                       pct("units_returned", "units_bought", 2).alias("unit_return_rate_pct"))
 
 
-def customer_return_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_return_shares(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Share of buying customers who returned anything, and who returned everything."""
     r = F.col("is_return")
-    per_txn = clean_purchases(spark, base_dir).groupBy("cust_id", "transaction_id").agg(
+    per_txn = (clean or clean_purchases(spark, base_dir)).groupBy("cust_id", "transaction_id").agg(
         F.sum(F.when(~r, F.col("qty"))).alias("bought"), F.coalesce(-F.sum(F.when(r, F.col("qty"))), F.lit(0))
         .alias("returned"), F.max(r.cast("int")).alias("has_return"), F.max((~r).cast("int")).alias("has_purchase"))
     per_cust = per_txn.groupBy("cust_id").agg(
@@ -124,10 +126,10 @@ def customer_return_shares(spark: SparkSession, base_dir: str) -> DataFrame:
                       pct("full_returners", "customers", 2).alias("full_return_pct"))
 
 
-def age_at_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+def age_at_purchase(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Purchases, returns and net amount by buyer age band at the purchase date and category."""
     buyers = read_raw(spark, base_dir, "buyers").select(F.col("customer_id").alias("cust_id"), "birth_date")
-    rows = clean_purchases(spark, base_dir).join(buyers, "cust_id", "inner")
+    rows = (clean or clean_purchases(spark, base_dir)).join(buyers, "cust_id", "inner")
     age = whole_years_between("birth_date", "tran_date")
     label = F.when(F.col("birth_date").isNull(), "unknown").otherwise(
         band(age, AGE_EDGES, AGE_LABELS, below="under 25", above="55+"))
@@ -155,7 +157,9 @@ def monthly_net_change(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases and returns report in long form: monthly volumes, return
-    rates by product, returning customers and age at purchase."""
+    rates by product, returning customers and age at purchase, from purchases cleaned once."""
+    clean = purchases_clean(spark, base_dir)
+
     def long(df: DataFrame, section: str, key_cols: list[str], measures: list[str]) -> DataFrame:
         key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]) if key_cols else F.lit("")
         return df.select(F.lit(section).alias("section"), key.alias("key"), F.explode(F.array(*[
@@ -163,16 +167,13 @@ def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
         ])).alias("r")).select("section", "key", "r.measure", "r.value")
 
     parts = [
-        long(monthly_purchase_volume(spark, base_dir), "monthly_volume", ["period_end"],
+        long(monthly_purchase_volume(spark, base_dir, clean), "monthly_volume", ["period_end"],
              ["purchases", "returns", "units", "gross_amount", "returned_amount", "net_amount"]),
-        long(return_rate_by_category(spark, base_dir), "return_rate", ["prod_cat", "prod_subcat"],
+        long(return_rate_by_category(spark, base_dir, clean), "return_rate", ["prod_cat", "prod_subcat"],
              ["return_rate_pct", "unit_return_rate_pct"]),
-        long(customer_return_shares(spark, base_dir), "returning_customers", [],
+        long(customer_return_shares(spark, base_dir, clean), "returning_customers", [],
              ["customers", "returning_customers", "full_returners", "returning_pct", "full_return_pct"]),
-        long(age_at_purchase(spark, base_dir), "age_at_purchase", ["age_band", "prod_cat"],
+        long(age_at_purchase(spark, base_dir, clean), "age_at_purchase", ["age_band", "prod_cat"],
              ["purchases", "returns", "net_amount"]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -34,35 +34,22 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    sep: str = ",",
-    blank_as_null: bool = True,
-) -> DataFrame:
-    """Read delimited text with a header and an explicit schema."""
-    reader = spark.read.option("header", "true").option("sep", sep).option("mode", "PERMISSIVE")
-    if blank_as_null:
-        reader = reader.option("emptyValue", None).option("nullValue", "")
-    return reader.schema(schema).csv(path)
-
-
-def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, renames: dict[str, str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, renames: dict[str, str] | None = None,
+             sep: str = ",") -> DataFrame:
     """Read text written with :data:`TEXT_OPTIONS`, whose headers may differ from ``schema`` in names and order.
 
     ``renames`` maps other header names to those of ``schema``.  A missing column raises an error.
     """
-    header = spark.read.options(**TEXT_OPTIONS).csv(path).columns
-    names = [renames.get(h, h) for h in header]
+    header = spark.read.options(**TEXT_OPTIONS, sep=sep).csv(path).columns
+    names = [(renames or {}).get(h, h) for h in header]
     declared = T.StructType([T.StructField(h, schema[n].dataType) for h, n in zip(header, names)])
-    rows = spark.read.options(**TEXT_OPTIONS).schema(declared).csv(path)
+    rows = spark.read.options(**TEXT_OPTIONS, sep=sep).schema(declared).csv(path)
     return rows.toDF(*names).select(*schema.names)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Export a table as delimited text with a header row."""
-    df.write.mode(mode).option("header", "true").csv(path)
+def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Export a table as delimited text that :func:`read_csv` reads back unchanged."""
+    df.write.options(**TEXT_OPTIONS, sep=sep).csv(path)
 
 
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 import pytest
 
 from sparkfolio.plans import catalog, catalog_sql
@@ -29,16 +27,14 @@ def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name, job, sql):
 
 def test_ingest_never_overwrites_and_resumes(spark, data_root):
     base = f"{data_root}/sf0.001"
-    where = tempfile.mkdtemp(prefix="ingest-test-")
-    first = {r.table_name: r for r in catalog.ingest(spark, base, "ingest_test_ns", ["shops", "trips"], where).collect()}
+    first = {r.table_name: r for r in catalog.ingest(spark, base, "ingest_test_ns", ["shops", "trips"]).collect()}
     assert first["shops"].status == "written" and first["shops"].row_count == spark.read.parquet(
         f"{base}/shops.parquet").count()
     again = {r.table_name: r for r in
-             catalog.ingest(spark, base, "ingest_test_ns", ["shops", "trips", "buyers"], where).collect()}
+             catalog.ingest(spark, base, "ingest_test_ns", ["shops", "trips", "buyers"]).collect()}
     assert again["shops"].status == "exists" and again["shops"].row_count is None
     assert again["buyers"].status == "written"
-    missing = {r.table_name: r for r in catalog.ingest(spark, f"{base}/absent", "ingest_test_ns", ["patients"],
-                                                       where).collect()}
+    missing = {r.table_name: r for r in catalog.ingest(spark, f"{base}/absent", "ingest_test_ns", ["patients"]).collect()}
     assert missing["patients"].status == "failed"
 
 
@@ -46,3 +42,21 @@ def test_id_check_takes_no_trailing_newline(spark, tmp_path):
     spark.createDataFrame([("0012345-ABCDE",), ("0012345-ABCDE\n",)], "customer_id string").write.parquet(f"{tmp_path}/subscribers.parquet")
     found = {r.customer_id: r.valid for r in catalog.subscriber_id_check(spark, str(tmp_path)).collect()}
     assert found == {"0012345-ABCDE": True, "0012345-ABCDE\n": False}
+
+
+def test_ingest_goes_on_after_a_stop(spark, data_root, monkeypatch):
+    base = f"{data_root}/sf0.001"
+    write = catalog.write_new_table
+
+    def stop_halfway(df, path):
+        write(df, path)
+        if path.endswith("/trips"):
+            raise KeyboardInterrupt  # the files are there, the table isn't
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(catalog, "write_new_table", stop_halfway)
+        catalog.ingest_raw_tables(spark, base)
+    audit = {r.table_name: r for r in catalog.ingest_raw_tables(spark, base).collect()}
+    stopped = catalog.RAW_TABLES.index("trips")
+    assert [audit[t].status for t in catalog.RAW_TABLES] == ["exists"] * stopped + ["written"] * (12 - stopped)
+    assert audit["trips"].row_count == spark.read.parquet(f"{base}/trips.parquet").count()

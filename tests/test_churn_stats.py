@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparkfolio.operators import distributions as D
 from sparkfolio.operators.normality import shapiro_wilk
@@ -92,3 +94,10 @@ def test_shapiro_wilk_on_columns(spark, sf):
     assert set(rows) == {"tenure", "monthly_charges"}
     for r in rows.values():
         assert 0 < r.w <= 1 and 0 <= r.p_value <= 1
+
+
+def test_normal_scores_as_column(spark):
+    ps = [1e-300, 1e-12, 0.01, 0.0749, 0.3, 0.5, 0.8, 0.99, 1 - 1e-12]
+    got = [r.z for r in spark.createDataFrame([(p,) for p in ps], "p double").select(
+        D.normal_ppf_column(F.col("p")).alias("z")).collect()]
+    assert got == pytest.approx([NormalDist().inv_cdf(p) for p in ps], rel=1e-9, abs=1e-12)
