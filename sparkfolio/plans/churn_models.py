@@ -18,7 +18,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkfolio.operators.evaluate import classification_report, confusion_matrix, roc_curve
 from sparkfolio.operators.knn import knn_join
@@ -30,14 +29,12 @@ from sparkfolio.sources.tables import attach_row, write_new_table, write_report
 SEED = 42
 SCALED = ["tenure", "monthly_charges", "total_charges"]
 KNN_FEATURES = ["tenure_s", "monthly_charges_s", "senior_f"]
+CATEGORIES = ["gender", "partner", "dependents", "phone_service", "multiple_lines", "internet_service", "online_security",
+              "online_backup", "device_protection", "tech_support", "streaming_tv", "streaming_movies", "contract",
+              "paperless_billing", "payment_method"]  # columns of few levels, one indicator column each
 TEST_SUFFIXES = ["A", "B", "C", "D", "E"]  # ids ending in these letters form the k-NN hold-out
 
 
-def _category_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)
-            and f.name not in ("customer_id", "churn", "total_charges", "split")]
-
-
 def split_quarantine(subs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined): rows whose total charges can or cannot be read."""
     parsed = subs.withColumn("total_charges_n", parsed_total_charges())
@@ -54,9 +51,8 @@ def wide_features(kept: DataFrame, fit_rows: DataFrame | None = None) -> tuple[D
     fit_rows = kept if fit_rows is None else fit_rows
     span = fit_rows.agg(*[F.min(c if c != "total_charges" else "total_charges_n").alias(f"{c}__lo") for c in SCALED],
                         *[F.max(c if c != "total_charges" else "total_charges_n").alias(f"{c}__hi") for c in SCALED])
-    cats = _category_columns(kept)
     levels = fit_rows.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cats])).alias("p")).select("p.*").distinct()
+        F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in CATEGORIES])).alias("p")).select("p.*").distinct()
     by_col: dict[str, list[str]] = {}
     for r in levels.where(F.col("v").isNotNull()).collect():
         by_col.setdefault(r["c"], []).append(r["v"])
@@ -72,7 +68,7 @@ def wide_features(kept: DataFrame, fit_rows: DataFrame | None = None) -> tuple[D
         names.append(c)
     cols.append(F.col("senior_citizen").cast("double").alias("senior_citizen"))
     names.append("senior_citizen")
-    for c in cats:
+    for c in CATEGORIES:
         for lv in sorted(by_col.get(c, []))[1:]:
             name = f"{c}_{lv}"
             cols.append(F.when(F.col(c) == lv, 1.0).otherwise(0.0).alias(name))

@@ -2,8 +2,8 @@
 elbow curve used to choose the number of segments.
 
 Profiles are one row per store (an aggregate of the mart), so the table
-that k-means iterates over is bounded by the number of stores; it is cached
-for the repeated fits.
+that k-means iterates over is bounded by the number of stores; it is written
+once for the repeated fits.
 """
 
 from __future__ import annotations
@@ -36,13 +36,10 @@ def store_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def best_kmeans(points: DataFrame, k: int, seeds: int = 10, init: str = "random"):
-    """Lowest-cost k-means over several seeded starts (Lloyd iterations to a fixed point)."""
-    best = None
-    for seed in range(seeds):
-        model = KMeans(k=k, initMode=init, maxIter=300, tol=0.0, seed=seed).fit(points)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    return best
+    """Best k-means over several seeded starts (Lloyd iterations to a fixed point):
+    fewest empty clusters first, then lowest cost."""
+    models = [KMeans(k=k, initMode=init, maxIter=300, tol=0.0, seed=seed).fit(points) for seed in range(seeds)]
+    return min(models, key=lambda m: (sum(n == 0 for n in m.summary.clusterSizes), m.summary.trainingCost))
 
 
 def segment(points: DataFrame, k_max: int = 6) -> DataFrame:
@@ -60,14 +57,14 @@ def segment(points: DataFrame, k_max: int = 6) -> DataFrame:
 
 def store_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six store segments; the (store, cluster) table is written for the forecast job."""
-    points = store_profiles(spark, base_dir).cache()
-    result = segment(points)
-    return write_new_table(result, f"{run_folder(spark, 'store_segmentation')}/clusters")
+    folder = run_folder(spark, "store_segmentation")
+    points = write_new_table(store_profiles(spark, base_dir), f"{folder}/profiles")
+    return write_new_table(segment(points), f"{folder}/clusters")
 
 
 def store_elbow(spark: SparkSession, base_dir: str, k_max: int = 30) -> DataFrame:
     """Within-cluster sum of squares for k = 1 .. min(k_max, stores), k-means++ starts."""
-    points = store_profiles(spark, base_dir).cache()
+    points = write_new_table(store_profiles(spark, base_dir), f"{run_folder(spark, 'store_elbow')}/profiles")
     n = points.count()
     means = points.agg(*[F.avg(c).alias(f"m_{c}") for c in PROFILE])
     total = attach_row(points, means).agg(

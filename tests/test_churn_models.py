@@ -10,6 +10,7 @@ from sparkfolio.operators.evaluate import roc_auc
 from sparkfolio.operators.knn import knn_join
 from sparkfolio.plans import churn_models as cm
 from sparkfolio.plans import churn_models_sql
+from sparkfolio.sources.schemas import RAW_SCHEMAS
 from tests.compare import assert_same_rows
 
 
@@ -71,6 +72,32 @@ def test_churn_knn_matches_brute_force(spark, sf):
         assert got[q].votes_yes == votes and got[q].predicted == int(votes >= 3)
 
 
+def test_k_sweep_matches_brute_force(spark, sf):
+    train, test = cm.knn_frames(spark, sf)
+    labels = {r.customer_id: r.y for r in train.unionByName(test).collect()}
+    near = [_brute_knn(_points(train), _points(rows), 20) for rows in (train, test)]
+    got = {r.k: (r.train_accuracy, r.test_accuracy) for r in cm.knn_k_sweep(spark, sf).collect()}
+    assert sorted(got) == list(range(1, 21))
+    for k, found in got.items():
+        want = [np.mean([(2 * sum(labels[t] for _, t in nbrs[:k]) > k) == labels[q] for q, nbrs in side.items()])
+                for side in near]
+        assert found == pytest.approx(want), k
+
+
+def test_features_of_three_subscribers(spark, tmp_path):
+    rows = [("a", "Female", 1, 10, 20.0, " 100 ", "Yes"), ("b", "Male", 0, 30, 20.0, "300", "No"),
+            ("c", "Male", 0, 50, 20.0, " ", "No")]
+    names = ["customer_id", "gender", "senior_citizen", "tenure", "monthly_charges", "total_charges", "churn"]
+    full = [tuple(dict(zip(names, r)).get(c) for c in RAW_SCHEMAS["subscribers"].names) for r in rows]
+    spark.createDataFrame(full, RAW_SCHEMAS["subscribers"]).write.parquet(f"{tmp_path}/subscribers.parquet")
+    got = {(r.customer_id, r.feature): (r.value, r.label) for r in cm.churn_features(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("a", "tenure"): (0, 1), ("a", "monthly_charges"): (0, 1), ("a", "total_charges"): (0, 1),
+        ("a", "senior_citizen"): (1, 1), ("a", "gender_Male"): (0, 1),
+        ("b", "tenure"): (1, 0), ("b", "monthly_charges"): (0, 0), ("b", "total_charges"): (1, 0),
+        ("b", "senior_citizen"): (0, 0), ("b", "gender_Male"): (1, 0)}
+
+
 def test_tomek_links_match_brute_force(spark, sf):
     train, _ = cm.knn_frames(spark, sf)
     pts = _points(train)

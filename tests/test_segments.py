@@ -13,7 +13,7 @@ def test_segmentation_is_a_fixed_point(spark, data_root):
     pts = {r.store_id: np.array(r.features.toArray()) for r in segments.store_profiles(spark, base).collect()}
     assert labels.keys() == pts.keys()
     used = sorted(set(labels.values()))
-    assert used == list(range(len(used)))
+    assert used == list(range(min(6, len({tuple(p) for p in pts.values()}))))
     centres = {c: np.mean([pts[s] for s in pts if labels[s] == c], axis=0) for c in used}
     for s, p in pts.items():
         own = np.sum((p - centres[labels[s]]) ** 2)
