@@ -2,7 +2,8 @@
 
 The index is split by document: each segment keeps, for every term of the test set, the sorted places at which its
 documents hold it.  A phrase is found by intersecting the lists of its terms, each moved back by the term's place in
-the phrase, from the rarest term on.  Segments are searched where they lie, so nothing is shuffled.
+the phrase, from the rarest term on.  Passages with words inserted or in another order are found by their rarest terms
+lying close together.  Segments are searched where they lie, so no text or posting is shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from sparkfolio.llm.batches import (LOWER, byte_class, flat_bytes, per_value, pi
                                     settled, text_slices)
 
 WINDOW = 10
+#: Words between the rarest terms of a reworded passage at most: a window may hold as many inserted words as its own.
+SPAN = 2 * WINDOW
 #: Test items searched in one pass, which bounds what is sent to the executors; larger test sets take more passes.
 ITEMS_PER_PASS = 5_000
 #: Digits, lower-case letters and everything beyond ASCII form words.
@@ -54,6 +57,15 @@ class TestSet:
         self.item, self.length = np.array(item, np.int64), np.array(length, np.int64)
         self.windows = np.array(rows, np.int32).reshape(-1, window)
 
+    def choose_rarest(self, total: np.ndarray, rarest: int) -> None:
+        """Note the ``rarest`` different terms of each window, rarest first; ``total`` counts each term in all documents."""
+        order = np.argsort(total, kind="stable")
+        rank = np.append(np.argsort(order), self.terms)  # the last is for padding
+        ranks = np.sort(rank[self.windows], axis=1)
+        ranks[:, 1:][ranks[:, 1:] == ranks[:, :-1]] = self.terms
+        found = np.unique(np.column_stack((self.item, np.sort(ranks, axis=1)[:, :rarest])), axis=0)
+        self.rare_item, self.rare_terms = found[:, 0], np.append(order, -1)[found[:, 1:]]
+
 
 def build_segments(docs: DataFrame, vocabulary: pa.Array, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Postings of the terms in ``vocabulary``: one row for each slice of documents.
@@ -111,24 +123,39 @@ class Segment:
             if len(found):
                 yield int(w), found
 
-    def near(self, tests: TestSet, span: int, rarest: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Number of each window whose ``rarest`` terms lie within ``span`` words of its rarest one, in any order."""
-        count = np.where(tests.windows >= 0, self.count[tests.windows], np.iinfo(np.int64).max)
-        for w in range(len(count)):
-            order = np.argsort(count[w, :tests.length[w]], kind="stable")[:rarest]
-            found = self.list(tests.windows[w, order[0]])
-            for k in order[1:]:
-                other = self.list(tests.windows[w, k])
-                if not len(found) or not len(other):
-                    found = found[:0]
-                    break
+    def near(self, tests: TestSet, span: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Number of each item with a window whose rarest terms lie within ``span`` words of the first, in any order."""
+        for w in np.flatnonzero(((self.count[tests.rare_terms] > 0) | (tests.rare_terms < 0)).all(axis=1)):
+            first, *others = (t for t in tests.rare_terms[w].tolist() if t >= 0)
+            found = self.list(first)
+            for term in others:
+                other = self.list(term)
                 at = np.searchsorted(other, found)
                 close = np.zeros(len(found), bool)
                 for side in (np.maximum(at - 1, 0), np.minimum(at, len(other) - 1)):
                     close |= (np.abs(other[side] - found) <= span) & (self.document(other[side]) == self.document(found))
                 found = found[close]
+                if not len(found):
+                    break
             if len(found):
-                yield w, found
+                yield int(tests.rare_item[w]), found
+
+
+def term_counts(index: DataFrame, terms: int) -> np.ndarray:
+    """How often each term occurs in all segments of the index."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(terms, np.int64)
+        for batch in batches:
+            for known, borders in zip(*(x.to_pylist() for x in batch.columns)):
+                total[np.frombuffer(known, np.int32)] += np.diff(np.frombuffer(borders, np.int64))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["term", "n"])
+
+    rows = index.select("terms", "borders").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).toArrow()
+    total = np.zeros(terms, np.int64)
+    total[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    return total
 
 
 def _blocks(items: DataFrame) -> Iterator[tuple[list[str], pa.Array]]:
@@ -139,7 +166,7 @@ def _blocks(items: DataFrame) -> Iterator[tuple[list[str], pa.Array]]:
         yield part.column(0).to_pylist(), part.column(1).combine_chunks()
 
 
-def _search(row: dict, blocks: list[TestSet], span: int | None, rarest: int) -> pa.RecordBatch:
+def _search(row: dict, blocks: list[TestSet], span: int | None) -> pa.RecordBatch:
     """What all test items find in one segment, as a row for each document."""
     n = len(row["doc_ids"]) // 8
     exact: list[set[str]] = [set() for _ in range(n)]
@@ -152,9 +179,9 @@ def _search(row: dict, blocks: list[TestSet], span: int | None, rarest: int) ->
             np.add.at(cover, places + tests.length[w], -1)
             for d in np.unique(segment.document(places)).tolist():
                 exact[d].add(tests.ids[tests.item[w]])
-        for w, places in segment.near(tests, span, rarest) if span is not None else ():
+        for i, places in segment.near(tests, span) if span is not None else ():
             for d in np.unique(segment.document(places)).tolist():
-                near[d].add(tests.ids[tests.item[w]])
+                near[d].add(tests.ids[i])
     lists = pa.list_(pa.string())
     return pa.RecordBatch.from_arrays(
         [pa.array(segment.doc_ids), pa.array(np.diff(segment.first)), pa.array(segment_sums(np.cumsum(cover[:-1]) > 0, segment.first)),
@@ -168,29 +195,38 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, span:
 
     An item is found where any ``window`` consecutive words of it (all, if it has fewer) follow each other in the
     document; ``n_hit`` counts the document's words inside such places and ``items`` lists the item keys.  With
-    ``span``, ``near_items`` lists items of which the ``rarest`` terms of a window lie within that many words of the
-    rarest one; it is null otherwise.  Null or empty texts have no words and match nothing; repeated document keys keep
+    ``span``, ``near_items`` lists items of which the ``rarest`` different terms of a window, by their number in all
+    documents, lie within that many words of the rarest one; it is null otherwise.  Null or empty texts have no words and match nothing; repeated document keys keep
     a row each, and items without a key are left out.
     """
     named = items.select(F.col(item_key).cast("string").alias("item"), F.col(item_text).alias("text")).where("item is not null")
     words: dict = {}
     for _, texts in _blocks(named):
         words |= dict.fromkeys(split_words(texts)[0].unique().to_pylist())
-    vocabulary = pa.array(words, pa.large_binary())
+    vocabulary = pa.array(sorted(words), pa.large_binary())  # equally rare terms keep one order
     index = settled(build_segments(docs, vocabulary, key, text), "postings")
     blocks = [TestSet(ids, texts, vocabulary, window) for ids, texts in _blocks(named)]
+    if span is not None:
+        total = term_counts(index, len(vocabulary))
+        for tests in blocks:
+            tests.choose_rarest(total, rarest)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                yield _search(batch.slice(k, 1).to_pylist()[0], blocks, span, rarest)
+                yield _search(batch.slice(k, 1).to_pylist()[0], blocks, span)
 
     rows = index.mapInArrow(search, "id long, n_words long, n_hit long, items array<string>, near_items array<string>")
     return rows.withColumnRenamed("id", key)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of each document repeats benchmark items word for word, and which ones."""
-    found = find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    """How much of each document repeats benchmark items word for word, and which ones.
+
+    ``near_items`` also lists items that a document may hold with words inserted or in another order; they don't count
+    as contamination.
+    """
+    found = find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), span=SPAN)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        "near_items")

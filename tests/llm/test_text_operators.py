@@ -130,6 +130,29 @@ def test_benchmark_phrases(spark, docs, none):
     assert by_id(decontaminate.find_passages(docs, items.limit(0)), "n_hit", "items")[8] == (0, [])
 
 
+def test_reworded_benchmark_passages(spark, tmp_path):
+    """Passages made up for this test, with a word inserted or two swapped in every window of ten."""
+    item = [f"w{k}" for k in range(30)]
+    inserted = " ".join(x + " and" * (k % 5 == 4) for k, x in enumerate(item))
+    swapped = " ".join(x for k in range(0, 30, 2) for x in (item[k + 1], item[k]))
+    apart = (" " + "and " * 40).join(item)
+    texts = [inserted, swapped, apart, "and so on", " ".join(item)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", " ".join(item))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = by_id(decontaminate.contaminated_documents(spark, str(tmp_path)), "contaminated", "near_items")
+    assert got == {0: (False, ["a"]), 1: (False, ["a"]), 2: (False, []), 3: (False, []), 4: (True, ["a"])}
+
+
+def test_near_passages_do_not_depend_on_slices(spark):
+    """``x`` and ``y`` are rarest in the second document alone, ``p`` and ``q`` in both together."""
+    items = spark.createDataFrame([("a", "x y p q")], "item_id string, text string")
+    rows = [(0, "x y " * 9 + "p " + "z " * 30 + "q"), (1, "p q " * 5 + "x " + "z " * 30 + "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for n in (1, 2):
+        found = decontaminate.find_passages(docs.repartitionByRange(n, "doc_id"), items, span=5, rarest=2)
+        assert by_id(found, "near_items") == {0: ([],), 1: (["a"],)}
+
+
 def test_token_files(spark, docs, none, tmp_path):
     from tokenizers import Tokenizer
 
