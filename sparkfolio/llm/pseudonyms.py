@@ -23,6 +23,17 @@ from sparkfolio.llm.batches import flat_bytes, read_table, text_slices
 ROUNDS = 8
 KEY_SETTING = "sparkfolio.pseudonym.key"
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
+#: Years of two digits stand for 1930 to 2029.
+SHORT_FIRST_DAY, SHORT_DAYS = date(1930, 1, 1).toordinal(), date(2030, 1, 1).toordinal() - date(1930, 1, 1).toordinal()
+#: Month names by language; the first language that has a name reads it, and German comes first after a day with a dot.
+MONTHS = {
+    "en": "january february march april may june july august september october november december".split(),
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+    "de": "januar februar märz april mai juni juli august september oktober november dezember".split(),
+    "short": "jan feb mar apr may jun jul aug sep oct nov dec".split(),
+}
+MONTH = "(?i:" + "|".join(sorted({x for names in MONTHS.values() for x in names}, key=lambda x: (-len(x), x))) + ")"
 
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
@@ -95,6 +106,15 @@ def phone(text: str, key: bytes, undo: bool = False) -> str | None:
     return _refill(text, kept + permute_characters(number[len(kept):], key, "phone", undo))
 
 
+def national_phone(text: str, key: bytes, undo: bool = False) -> str | None:
+    """Phone numbers of 9 to 12 digits without country code; the digits that tell their form stay."""
+    number = re.sub(r"\D", "", text)
+    if not 9 <= len(number) <= 12:
+        return None
+    kept = 2 if number[0] == "0" else 1
+    return _refill(text, number[:kept] + permute_characters(number[kept:], key, "phone", undo))
+
+
 def internet_address(text: str, key: bytes, undo: bool = False) -> str | None:
     parts = text.split(".")
     if any(int(x) > 255 or x != str(int(x)) for x in parts):
@@ -129,28 +149,69 @@ def bank_account(text: str, key: bytes, undo: bool = False) -> str | None:
 
 
 def calendar_date(text: str, key: bytes, undo: bool = False) -> str | None:
-    """Dates from 1900 to 2099, year first, day first or, where only that is valid, month first."""
+    """Dates from 1900 to 2099, year first, day first or, where only that is valid, month first.
+
+    Years of two digits come last and stay so.
+    """
     numbers = re.findall(r"\d+", text)
+    short = max(map(len, numbers)) == 2
+    first, days = (SHORT_FIRST_DAY, SHORT_DAYS) if short else (FIRST_DAY, DAYS)
     orders = ("ymd",) if len(numbers[0]) == 4 else ("dmy", "mdy")
     for order in orders:
         part = {k: int(x) for k, x in zip(order, numbers)}
+        if short:
+            part["y"] += 2000 if part["y"] < 30 else 1900
         try:
-            day = date(part["y"], part["m"], part["d"]).toordinal() - FIRST_DAY
+            day = date(part["y"], part["m"], part["d"]).toordinal() - first
         except ValueError:
             continue
-        if not 0 <= day < DAYS:
+        if not 0 <= day < days:
             return None
         while True:  # a month-first date must stay one that can't be read day first, else it couldn't be undone
-            day = permute(day, DAYS, key, "date", undo)
-            new = date.fromordinal(day + FIRST_DAY)
+            day = permute(day, days, key, "date", undo)
+            new = date.fromordinal(day + first)
             if order != "mdy" or new.day > 12:
                 break
-        found = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
+        found = {"y": f"{new.year % 100:02d}" if short else f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
         rest = iter(order)
         return re.sub(r"\d+", lambda _: found[next(rest)], text)
     return None
 
 
+def _ordinal(day: int) -> str:
+    return "th" if 10 < day < 20 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+
+
+def named_date(text: str, key: bytes, undo: bool = False) -> str | None:
+    """Dates from 1900 to 2099 with the month's name, which is replaced by one of the same language and case."""
+    name = re.search(MONTH, text)[0]
+    digit, year = re.findall(r"\d+", text)
+    case = next((f for f in (str.lower, str.capitalize, str.upper) if f(name) == name), None)
+    ending = re.search(r"\d(st|nd|rd|th|er)(?![a-z])", text)
+    languages = sorted(MONTHS, key=lambda x: x != "de") if re.match(r"\d+\.", text) else list(MONTHS)
+
+    def language(month: str) -> str:
+        return next(x for x in languages if month in MONTHS[x])
+
+    spoken = language(name.lower())
+    try:
+        day = date(int(year), MONTHS[spoken].index(name.lower()) + 1, int(digit)).toordinal() - FIRST_DAY
+    except ValueError:
+        return None
+    if case is None or not 0 <= day < DAYS or ending and ending[1] != ("er" if digit == "1" and ending[1] == "er" else _ordinal(int(digit))):
+        return None
+    while True:  # what is written must be read in the same way, else it couldn't be undone
+        day = permute(day, DAYS, key, "date", undo)
+        new = date.fromordinal(day + FIRST_DAY)
+        month = MONTHS[spoken][new.month - 1]
+        if language(month) == spoken and (digit[0] != "0" or new.day < 10) and not (ending and ending[1] == "er" and new.day > 1):
+            break
+    if ending and ending[1] != "er":
+        text = text[:ending.start(1)] + _ordinal(new.day) + text[ending.end(1):]
+    rest = iter(sorted([(text.index(digit), f"{new.day:02d}" if digit[0] == "0" else str(new.day)), (text.rindex(year), str(new.year))]))
+    return re.sub(r"\d+", lambda _: next(rest)[1], re.sub(MONTH, case(month), text, count=1))
+
+
 def email(text: str, key: bytes, undo: bool = False) -> str | None:
     """Everything but the top-level domain changes."""
     name, _, top = text.rpartition(".")
@@ -166,11 +227,16 @@ KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
     "secret": (r"""(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b["']?\s{0,3}[=:]\s{0,3}["']?)(?P<secret>[A-Za-z0-9_/+=.-]{12,})""", secret),
     "email": (r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", email),
     "bank": (r"(?<![A-Za-z0-9])(?P<bank>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", bank_account),
-    "date": (r"(?<![\d./-])(?P<date>\d{4}([-/.])\d{1,2}\2\d{1,2}|\d{1,2}([-/.])\d{1,2}\3\d{4})(?![\d/-]|\.\d)", calendar_date),
+    "date": (r"(?<![\d./-])(?P<date>\d{4}([-/.])\d{1,2}\2\d{1,2}|\d{1,2}([-/.])\d{1,2}\3(?:\d{4}|\d{2}))(?![\d/-]|\.\d)", calendar_date),
+    "day_month": (rf"(?<!\w)(?P<day_month>\d{{1,2}}(?:st|nd|rd|th|er|\.)?[\s-](?:de\s|of\s)?{MONTH}(?:,?\s|-)(?:del?\s)?\d{{4}})(?!\w)", named_date),
+    "month_day": (rf"(?<!\w)(?P<month_day>{MONTH}\s\d{{1,2}}(?:st|nd|rd|th)?,?\s\d{{4}})(?!\w)", named_date),
     "ssn": (r"(?<![\d-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\d-])", social_security),
     "ip": (r"(?<![\d.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\d|\.\d)", internet_address),
     "account": (r"(?<![\d+])(?P<account>\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{1,7}|\d{4}([ -])\d{6}\3\d{5})(?!\d)", account),
     "phone": (r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\2\d{4})(?!\d)", phone),
+    # French; British and German with an area code; Spanish
+    "national": (r"(?<![\w+./-])(?P<national>0[1-9](?:[ .-]?\d{2}){4}|(?:0[1-9]\d{1,3}(?: ?[/-] ?| )|\(0[1-9]\d{1,3}\) ?)\d{3,4}(?: ?\d{2,4}){0,2}"
+                 r"|[6-9]\d\d([ -])\d{3}\2\d{3}|[6-9]\d\d([ -])\d\d\3\d\d\3\d\d|[89]\d([ -])\d{3}\4\d\d\4\d\d)(?![\w/-]|\.\d)", national_phone),
 }
 
 

@@ -259,6 +259,25 @@ def test_pseudonyms_keep_format_and_can_be_undone():
     assert pseudonyms.luhn_digit(card[:-1]) == card[-1]
 
 
+#: Dates and phone numbers made up for this test, as English, French, German and Spanish texts write them.
+WRITTEN = ["12/03/85", "12.03.85", "12/31/99", "12 March 1985", "March 3rd, 1985", "05 MAY 2001", "7-Mar-1999", "1er mars 1985", "12 août 1985",
+           "12. März 1985", "3. April 1985", "12 de marzo de 1985", "06 12 34 56 78", "0612345678", "030 12345678", "0171/1234567",
+           "(089) 123456", "020 7946 0958", "07123 456789", "612 345 678", "612 34 56 78", "91 123 45 67"]
+
+
+@pytest.mark.parametrize("value", WRITTEN)
+def test_written_dates_and_national_phones_are_hidden(value):
+    for key in (b"%d" % k for k in range(40)):
+        new, n = pseudonyms.pseudonymize(f"On {value}, so.", key)
+        assert n == 1 and value not in new and re.sub(r"\w", "", new) == re.sub(r"\w", "", f"On {value}, so.")
+        assert pseudonyms.pseudonymize(new, key, undo=True) == (f"On {value}, so.", 1)
+
+
+@pytest.mark.parametrize("text", ["31/02/85", "31 April 1985", "12th 1985", "version 1.2.3", "0123 456", "page 12 of 1985", "10 12 14 16 18"])
+def test_other_numbers_stay(text):
+    assert pseudonyms.pseudonymize(text, b"key") == (text, 0)
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(x, 1000, b"k", "t") for x in range(1000)) == list(range(1000))
 
