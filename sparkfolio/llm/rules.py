@@ -139,7 +139,7 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
     """
     spare = docs.select(F.col(text).cast("string").alias("text"))
     rows = spare.where(F.length("text") < 100_000).sample(0.02, seed=7).limit(sample_rows).toArrow()
-    ordered = [x["rule"] for x in order_rules(rows.column(0).combine_chunks())]
+    ordered = [x["rule"] for x in order_rules(rows.column(0).combine_chunks(), rules)]
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     kept = docs.drop(*added, "rejected_by")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), *(f"{c} long" for c in added),

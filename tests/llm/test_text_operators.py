@@ -69,6 +69,12 @@ def test_rule_order_changes_no_verdict():
     assert kept == [bool(x) for x in rules.run_cascade(column, list(rules.RULES))]
 
 
+def test_own_rules_replace_the_usual_ones(docs):
+    own = rules.Rule("one_word", lambda t: t.n_words == 1)
+    got = by_id(rules.apply_rules(docs, (own,)), "n_words", "rejected_by")
+    assert all(name == ("one_word" if n == 1 else None) for n, name in got.values()) and got[3] == (1, "one_word")
+
+
 def plain_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     grams = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
