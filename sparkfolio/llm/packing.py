@@ -23,11 +23,10 @@ ITEM = np.dtype([("doc_id", "<i8"), ("piece", "<i8"), ("length", "<i4"), ("ids_c
 
 
 def best_fit(lengths: np.ndarray, items: np.ndarray, bins: np.ndarray, room: np.ndarray, capacity: int) -> None:
-    """Put ``items``, longest first, where the least room stays; opens new bins.  Changes ``bins``."""
+    """Put ``items``, in the order given, where the least room stays; opens new bins.  Changes ``bins``."""
     free = sorted((int(r), b) for b, r in enumerate(room) if r > 0)
     following = len(room)
-    order = items[np.argsort(-lengths[items], kind="stable")]
-    for i, size in zip(order.tolist(), lengths[order].tolist()):
+    for i, size in zip(items.tolist(), lengths[items].tolist()):
         at = bisect_left(free, (size, -1))
         if at < len(free):
             left, b = free.pop(at)
@@ -50,7 +49,7 @@ def fitness(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int,
 
 def crossover(lengths: np.ndarray, taker: np.ndarray, giver: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
     """Inject well-filled bins of ``giver`` whole; bins of ``taker`` that share an item go, and what they held else
-    is placed anew together with the content of a few of the loosest bins."""
+    is placed anew, also beside the injected items, together with the content of a few of the loosest bins."""
     fill = np.bincount(giver, lengths)
     best = np.argsort(-fill, kind="stable")[:max(1, len(fill) // 2)]
     chosen = rng.choice(best, max(1, len(best) // 10), replace=False)
@@ -64,7 +63,10 @@ def crossover(lengths: np.ndarray, taker: np.ndarray, giver: np.ndarray, capacit
     child = taker.astype(np.int64)
     child[moved] = giver[moved].astype(np.int64) + len(room)
     room[gone] = 0
-    best_fit(lengths, displaced, child, np.concatenate((room, np.zeros(len(fill), np.int64))), capacity)
+    spare = np.zeros(len(fill), np.int64)
+    spare[chosen] = capacity - fill[chosen]
+    displaced = displaced[np.argsort(-lengths[displaced], kind="stable")]
+    best_fit(lengths, displaced, child, np.concatenate((room, spare)), capacity)
     return renumber(child)
 
 
@@ -76,12 +78,8 @@ def evolve(lengths: np.ndarray, start: list[np.ndarray], capacity: int, seed: in
     while len(people) < POPULATION:  # varied parents: longest first after a little noise
         bins = np.zeros(len(lengths), np.int64)
         noisy = lengths + (rng.integers(0, 1 + capacity // 50, len(lengths)) if people else 0)
-        free: np.ndarray = np.zeros(0, np.int64)
-        order = np.argsort(-noisy, kind="stable")
-        best_fit(lengths[order], np.arange(len(order)), bins, free, capacity)
-        placed = np.empty_like(bins)
-        placed[order] = bins
-        people.append(renumber(placed))
+        best_fit(lengths, np.argsort(-noisy, kind="stable"), bins, np.zeros(0, np.int64), capacity)
+        people.append(renumber(bins))
         if people[-1].max() + 1 == least:
             return people[-1]
     people.sort(key=lambda x: fitness(lengths, x, capacity), reverse=True)

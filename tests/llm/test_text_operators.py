@@ -213,6 +213,14 @@ def test_crossover_keeps_every_item_once():
         assert len(a) == 500 and np.bincount(a, lengths).max() <= 1000 and np.bincount(a).min() > 0
 
 
+def test_generations_need_fewer_sequences_than_longest_first():
+    lengths = np.random.default_rng(5).integers(1269, 2048, 300)  # a third to a half of a sequence
+    plain = np.zeros(300, np.int64)
+    packing.best_fit(lengths, np.argsort(-lengths, kind="stable"), plain, np.zeros(0, np.int64), 4096)
+    bins = packing.evolve(lengths, [], 4096, 5)
+    assert np.bincount(bins, lengths).max() <= 4096 and bins.max() < plain.max()
+
+
 def test_languages_are_told_apart(spark, none):
     sounds = {"aa": "bado kira nesu", "bb": "thrish glonk vext"}  # two languages made up for this test
     rows = [(i, " ".join(random.choices(sounds[k].split(), k=30)), k) for i, k in enumerate(["aa", "bb"] * 40)]
