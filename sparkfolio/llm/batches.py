@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkfolio.session import run_folder
 
@@ -31,6 +32,14 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def item_blocks(items: DataFrame, limit: int = 4 << 20) -> Iterator[pa.Table]:
+    """Read a table of queries (item, text) in blocks of about ``limit`` bytes each, whatever its size."""
+    size = items.agg(F.sum(F.coalesce(F.octet_length("item"), F.lit(0)) + F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
+    blocks = -(-(size or 0) // limit)
+    for k in range(blocks):
+        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toArrow()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``limit`` bytes of ``column`` at most."""
     for batch in batches:
