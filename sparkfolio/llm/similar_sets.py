@@ -26,7 +26,9 @@ FEW = 5
 BLOCK = 4_000_000
 GROWTH = 5 / 4
 M1, M2 = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
-SETS = "id long, n_shingles long, node long, odd int, slack array<int>, keys array<long>, hot array<long>"
+SETS = "id long, n_shingles long, node long, odd int, slack array<int>, keys array<long>"
+#: Bit of a key that tells that one slice of texts alone shows it to be dear.
+HOT = 2
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -103,12 +105,12 @@ def segment_keys(value: np.ndarray, text: np.ndarray, band: np.ndarray, bands: B
 def key_of(total: np.ndarray, segment: np.ndarray, band: np.ndarray) -> np.ndarray:
     band = band.astype(np.uint64)
     key = _mix(total + _mix(segment * M2 + band))
-    return ((key & ~np.uint64(1)) | (band & np.uint64(1))).view(np.int64)
+    return ((key & ~np.uint64(3)) | (band & np.uint64(1))).view(np.int64)
 
 
 def _describe(words: int, bands: Bands):
-    """Size, node and keys of each set.  Equal sets of a slice give keys once.  Keys that over ``FEW`` sets of a slice
-    share are ``hot``: only the first ones go on to where sets meet, so that a common key doesn't fill a task."""
+    """Size, node and keys of each set.  Equal sets of a slice give keys once.  Of the sets of a slice that share a key, those
+    after the first ``FEW`` + 1 have it marked ``HOT``: they needn't meet the others, so that no key fills a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -139,15 +141,12 @@ def _describe(words: int, bands: Bands):
             text, key = text[order], key[order]
             hot = np.zeros(len(key), bool)
             hot[FEW + 1:] = key[FEW + 1:] == key[:-FEW - 1]
-            lists = []
-            for which in (~hot, hot):
-                t, k = text[which], key[which]
-                back = np.argsort(t, kind="stable")
-                cut = np.searchsorted(t[back], np.arange(len(own) + 1)).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(cut), pa.array(k[back])))
+            back = np.argsort(text, kind="stable")
+            cut = np.searchsorted(text[back], np.arange(len(own) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cut), pa.array((key | hot * HOT)[back]))
             both = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * 2), pa.array(slack.ravel().astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(sets.size), pa.array(sets.node, mask=sets.size == 0), pa.array((band & 1).astype(np.int32)), both, *lists],
+                [part.column("id"), pa.array(sets.size), pa.array(sets.node, mask=sets.size == 0), pa.array((band & 1).astype(np.int32)), both, lists],
                 names=[x.split()[0] for x in SETS.split(", ")])
 
     return run
@@ -179,6 +178,12 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         now = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        hot = (now[0] & HOT) > 0
+        if hot.any():
+            yield pa.RecordBatch.from_arrays([pa.array(now[0][hot] ^ HOT), pa.array(now[1][hot]), pa.nulls(int(hot.sum()), pa.int64())], names=["key", "a", "b"])
+            now = now[0][~hot], now[1][~hot]
+            if not len(now[0]):
+                continue
         if held and held[0][0][0] == now[0][-1]:
             held.append(now)
             continue
@@ -289,11 +294,11 @@ class SimilarSets:
 
     def links(self) -> DataFrame:
         """Links that join every two similar sets, if not directly then over others."""
-        met = settled(self.sets.select(F.explode("keys").alias("key"), "node").repartition("key")
+        deal = F.when(F.col("key").bitwiseAND(HOT) > 0, F.col("node")).otherwise(F.col("key"))
+        met = settled(self.sets.select(F.explode("keys").alias("key"), "node").repartition(deal)
                       .sortWithinPartitions("key", "node").mapInArrow(_meet, "key long, a long, b long"), "met")
         odd = F.col("key").bitwiseAND(1).cast("int").alias("odd")
-        members = (met.where("b is null").select("key", F.col("a").alias("node"))
-                   .union(self.sets.select(F.explode("hot").alias("key"), "node")))
+        members = met.where("b is null").select("key", F.col("a").alias("node"))
         slack = self.sets.where("keys is not null and node is not null").select("node", F.explode(F.arrays_zip(
             F.array(F.col("odd"), 1 - F.col("odd")).alias("odd"), F.col("slack").alias("slack"))).alias("x")).select("node", "x.odd", "x.slack")
         slack = slack.groupBy("node", "odd").agg(F.max("slack").alias("slack"))
@@ -314,30 +319,23 @@ class SimilarSets:
 
     def _settle_short(self, found: DataFrame, members: DataFrame, sure: DataFrame, tokens: DataFrame) -> DataFrame:
         """Links between short sets, which meet at dear keys (key, node, odd)."""
-        for seed in range(2):  # most members of a large group of copies are similar to one of them
-            pivots = members.groupBy("key").agg(F.min_by("node", F.xxhash64("node", F.lit(seed))).alias("a"))
-            pairs = members.join(pivots, "key").groupBy(F.col("node").alias("b")).agg(F.mode("a", True).alias("a")).where("a <> b")
-            found = found.union(self.verified(pairs.select("a", "b"), tokens))
-        members = self._open(found, members, sure)
-        if not members.take(1):
-            return found
-        more, done = self._one_left_out(members, tokens)
-        found = found.union(more)
-        members = self._open(found, members.join(done, ["node", "odd"], "left_anti"), sure)
-        return found.union(self._in_blocks(members, tokens)) if members.take(1) else found
-
-    def _open(self, found: DataFrame, members: DataFrame, sure: DataFrame) -> DataFrame:
-        """Members (key, node, odd, root, lacks) that may have similar sets in other components.
-
-        A key is settled once all of its short members lie in one component.
-        """
-        roots = connected_components(found)
-        placed = members.select("key", "node", "odd").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # most members of a large group of copies are similar to its centre, the set with the most and commonest keys
+        weight = members.join(members.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("node").agg(F.sum("n").alias("weight"))
+        centres = members.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre"))
+        centres = members.join(centres, "key").groupBy(F.col("node").alias("b")).agg(F.max("centre")["node"].alias("a"))
+        near = self.verified(centres.where("a <> b"), tokens)
+        found = found.union(near)
+        # a key is settled once all of its short members hang on one centre
+        placed = members.join(near.select(F.col("b").alias("node"), "a"), "node", "left").select("key", "node", "odd", F.coalesce("a", "node").alias("root"))
         split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         placed = settled(placed.join(split, "key", "left_semi"), "split")
         lacks = (placed.groupBy("node", "odd").agg(F.count("*").alias("n")).join(sure, ["node", "odd"])
                  .select("node", "odd", (F.col("n") - F.col("slack") + 1).cast("int").alias("lacks")).where("lacks > 0"))
-        return settled(placed.join(lacks, ["node", "odd"]), "open")
+        members = settled(placed.join(lacks, ["node", "odd"]), "open")
+        if not members.take(1):
+            return found
+        more, done = self._one_left_out(members, tokens)
+        return found.union(more).union(self._in_blocks(members.join(done, ["node", "odd"], "left_anti"), tokens))
 
     def _one_left_out(self, members: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Links found where a segment of one set equals that of another but for one shingle, and the sets (node, odd)
