@@ -34,14 +34,38 @@ def gram(df: DataFrame, features: list[str], label: str) -> dict:
 
 
 def ridge_solution(g: dict, alpha: float) -> tuple[float, np.ndarray, float]:
-    """(intercept, slopes, R²) minimising SSE + alpha * |slopes|²; alpha 0 is least squares."""
-    k = len(g["mx"])
-    b = np.linalg.solve(g["sxx"] + alpha * np.eye(k), g["sxy"])
+    """(intercept, slopes, R²) minimising SSE + alpha * |slopes|²; alpha 0 is least squares.
+
+    Where columns are constant or depend on each other, least squares has many solutions; of these, the shortest one in
+    standardised columns is taken, which gives constant columns a slope of 0.
+    """
+    if alpha > 0:
+        return _finish(g, np.linalg.solve(g["sxx"] + alpha * np.eye(len(g["mx"])), g["sxy"]))
+    scale = np.sqrt(np.maximum(np.diag(g["sxx"]), 0.0))
+    scale = np.where(scale > 1e-12 * np.abs(g["mx"]) * np.sqrt(max(g["n"], 1)), scale, np.inf)
+    b = np.linalg.lstsq(g["sxx"] / np.outer(scale, scale), g["sxy"] / scale, rcond=1e-12)[0] / scale
     return _finish(g, b)
 
 
+def lasso_gap(g: dict, lam: float, b: np.ndarray) -> float:
+    """How far the objective at ``b`` is above the optimum at most, as a share of the objective without slopes."""
+    left = g["sxy"] - g["sxx"] @ b
+    with_y = g["syy"] - float(b @ g["sxy"])
+    sse = with_y - float(b @ left)
+    most = g["n"] * lam / max(float(np.abs(left).max(initial=0.0)), 1e-300)
+    share = float(np.clip(with_y / sse, -most, most)) if sse > 0 else 0.0
+    reached = sse / 2 + g["n"] * lam * float(np.abs(b).sum())
+    bound = share * with_y - share * share * sse / 2
+    return (reached - bound) / max(g["syy"] / 2, 1e-300)
+
+
 def lasso_solution(g: dict, lam: float, tol: float = 1e-13, max_iter: int = 200000) -> tuple[float, np.ndarray, float]:
-    """(intercept, slopes, R²) minimising SSE/(2n) + lam * |slopes|_1 (coordinate descent on the Gram matrix)."""
+    """(intercept, slopes, R²) minimising SSE/(2n) + lam * |slopes|_1 (coordinate descent on the Gram matrix).
+
+    Raises an error if the slopes have neither settled nor come within a billionth of the optimum after ``max_iter`` rounds.
+    """
+    if lam == 0:
+        return ridge_solution(g, 0.0)
     n = g["n"]
     sxx, sxy = g["sxx"], g["sxy"]
     k = len(sxy)
@@ -57,6 +81,9 @@ def lasso_solution(g: dict, lam: float, tol: float = 1e-13, max_iter: int = 2000
             b[j] = new
         if change < tol * max(1.0, np.sqrt(g["syy"])):
             break
+    else:
+        if lasso_gap(g, lam, b) > 1e-9:
+            raise ArithmeticError(f"the lasso has not converged after {max_iter} rounds")
     return _finish(g, b)
 
 

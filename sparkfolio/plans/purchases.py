@@ -112,12 +112,14 @@ def return_rate_by_category(spark: SparkSession, base_dir: str, clean: DataFrame
 def customer_return_shares(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Share of buying customers who returned anything, and who returned everything."""
     r = F.col("is_return")
-    per_txn = (clean or clean_purchases(spark, base_dir)).groupBy("cust_id", "transaction_id").agg(
-        F.sum(F.when(~r, F.col("qty"))).alias("bought"), F.coalesce(-F.sum(F.when(r, F.col("qty"))), F.lit(0))
-        .alias("returned"), F.max(r.cast("int")).alias("has_return"), F.max((~r).cast("int")).alias("has_purchase"))
-    per_cust = per_txn.groupBy("cust_id").agg(
+    rows = clean or clean_purchases(spark, base_dir)
+    # a transaction counts as returned by what came back under its number, whoever the customer of the row is
+    whole = rows.groupBy("transaction_id").agg(
+        (F.coalesce(-F.sum(F.when(r, F.col("qty"))), F.lit(0)) >= F.sum(F.when(~r, F.col("qty")))).cast("int").alias("all_back"))
+    own = rows.groupBy("cust_id", "transaction_id").agg(F.max(r.cast("int")).alias("has_return"), F.max((~r).cast("int")).alias("has_purchase"))
+    per_cust = own.join(whole, "transaction_id").groupBy("cust_id").agg(
         F.max("has_purchase").alias("buyer"), F.max("has_return").alias("returner"),
-        F.min(F.when(F.col("has_purchase") == 1, (F.col("returned") >= F.col("bought")).cast("int"))).alias("full"))
+        F.min(F.when(F.col("has_purchase") == 1, F.col("all_back"))).alias("full"))
     buyers = per_cust.where(F.col("buyer") == 1)
     agg = buyers.agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("returner") == 1).alias("returning_customers"),
                      F.count_if(F.col("full") == 1).alias("full_returners"))

@@ -45,11 +45,10 @@ SELECT *, round(100.0 * return_rows / nullif(purchase_rows, 0), 2) AS return_rat
        round(100.0 * units_returned / nullif(units_bought, 0), 2) AS unit_return_rate_pct FROM p"""
 
 CUSTOMER_RETURN_SHARES_SQL = f"""{_CLEAN},
-t AS (SELECT cust_id, transaction_id, sum(qty) FILTER (WHERE NOT is_return) AS bought,
-             coalesce(-sum(qty) FILTER (WHERE is_return), 0) AS returned, bool_or(is_return) AS has_return,
-             bool_or(NOT is_return) AS has_purchase FROM c GROUP BY 1, 2),
-k AS (SELECT cust_id, bool_or(has_return) AS returner,
-             bool_and(returned >= bought) FILTER (WHERE has_purchase) AS all_back FROM t GROUP BY 1 HAVING bool_or(has_purchase)),
+w AS (SELECT transaction_id, sum(qty) FILTER (WHERE NOT is_return) AS bought,
+             coalesce(-sum(qty) FILTER (WHERE is_return), 0) AS returned FROM c GROUP BY 1),
+k AS (SELECT cust_id, bool_or(is_return) AS returner, bool_and(returned >= bought) FILTER (WHERE NOT is_return) AS all_back
+      FROM c JOIN w USING (transaction_id) GROUP BY 1 HAVING bool_or(NOT is_return)),
 a AS (SELECT count(*) AS customers, count(*) FILTER (WHERE returner) AS returning_customers,
              count(*) FILTER (WHERE all_back) AS full_returners FROM k)
 SELECT customers, returning_customers, full_returners, round(100.0 * returning_customers / nullif(customers, 0), 2) AS returning_pct,

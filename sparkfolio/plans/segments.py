@@ -1,18 +1,18 @@
 """Store segmentation: k-means on min-max scaled store profiles, and the
 elbow curve used to choose the number of segments.
 
-Profiles are one row per store (an aggregate of the mart), so the table
-that k-means iterates over is bounded by the number of stores; it is written
-once for the repeated fits.
+Profiles (one row per store, or per store and day) are written once, and every
+pass over them serves all starts and all numbers of clusters.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfolio.operators.kmeans import kmeans_from_many_starts, nearest_centre
 from sparkfolio.plans.retail import load_mart
 from sparkfolio.session import run_folder
 from sparkfolio.sources.tables import attach_row, write_new_table
@@ -21,60 +21,56 @@ PROFILE = ["revenue", "units", "staff", "skus", "tills", "self_checkouts"]
 
 
 def store_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per store: summed revenue and units, largest staff, skus, tills and
-    self-checkouts; nulls as 0; each feature min-max scaled over stores."""
-    mart = load_mart(spark, base_dir).where(F.col("store_id").isNotNull())
-    per = mart.groupBy("store_id").agg(
+    """Profiles of whole stores, also as a feature vector."""
+    return VectorAssembler(inputCols=PROFILE, outputCol="features").transform(profiles(load_mart(spark, base_dir), ["store_id"]))
+
+
+def profiles(mart: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: summed revenue and units, largest staff, skus, tills and
+    self-checkouts; nulls as 0; each feature min-max scaled over all keys."""
+    per = mart.where(F.col("store_id").isNotNull()).groupBy(*keys).agg(
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
         *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in PROFILE[2:]])
     span = per.agg(*[F.min(c).alias(f"{c}__lo") for c in PROFILE], *[F.max(c).alias(f"{c}__hi") for c in PROFILE])
-    scaled = attach_row(per, span).select("store_id", *[
+    return attach_row(per, span).select(*keys, *[
         F.when(F.col(f"{c}__hi") == F.col(f"{c}__lo"), F.lit(0.0)).otherwise(
             (F.col(c) - F.col(f"{c}__lo")) / (F.col(f"{c}__hi") - F.col(f"{c}__lo"))).cast("double").alias(c)
         for c in PROFILE])
-    return VectorAssembler(inputCols=PROFILE, outputCol="features").transform(scaled)
-
 
-def best_kmeans(points: DataFrame, k: int, seeds: int = 10, init: str = "random"):
-    """Best k-means over several seeded starts (Lloyd iterations to a fixed point):
-    fewest empty clusters first, then lowest cost."""
-    models = [KMeans(k=k, initMode=init, maxIter=300, tol=0.0, seed=seed).fit(points) for seed in range(seeds)]
-    return min(models, key=lambda m: (sum(n == 0 for n in m.summary.clusterSizes), m.summary.trainingCost))
 
-
-def segment(points: DataFrame, k_max: int = 6) -> DataFrame:
-    """(store_id, cluster): clusters renumbered 0..used-1 in order of their first store."""
-    distinct = points.select(*PROFILE).distinct().count()
-    k = max(1, min(k_max, distinct))
-    if k == 1:
-        return points.select("store_id", F.lit(0).alias("cluster"))
-    model = best_kmeans(points, k)
-    pred = model.transform(points).select("store_id", F.col("prediction").alias("raw"))
-    first = pred.groupBy("raw").agg(F.min("store_id").alias("__first"))
-    labels = first.select("raw", (F.dense_rank().over(Window.orderBy("__first")) - 1).cast("int").alias("cluster"))
-    return pred.join(labels, "raw").select("store_id", "cluster")
+def segment(points: DataFrame, keys: list[str], k_max: int = 6, starts: int = 10) -> DataFrame:
+    """(keys, cluster): the tightest of several starts, clusters numbered from 0 in order of their first row."""
+    k = max(1, min(k_max, points.select(*PROFILE).distinct().limit(k_max).count()))
+    best = min(kmeans_from_many_starts(points, PROFILE, [k] * starts), key=lambda c: (c.unused, c.cost)) if points.take(1) else None
+    if best is None:
+        return points.select(*keys, F.lit(0).alias("cluster"))
+    named = points.select(*keys, nearest_centre(PROFILE, best.centres).alias("raw"))
+    first = named.groupBy("raw").agg(F.min(F.struct(*keys)).alias("__first"))  # a row for each cluster
+    labels = first.select("raw", (F.row_number().over(Window.orderBy("__first")) - 1).cast("int").alias("cluster"))
+    return named.join(F.broadcast(labels), "raw").select(*keys, "cluster")
 
 
 def store_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six store segments; the (store, cluster) table is written for the forecast job."""
     folder = run_folder(spark, "store_segmentation")
     points = write_new_table(store_profiles(spark, base_dir), f"{folder}/profiles")
-    return write_new_table(segment(points), f"{folder}/clusters")
+    return write_new_table(segment(points, ["store_id"]), f"{folder}/clusters")
+
+
+def store_day_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six kinds of trading days: every store-day with the segment of its takings, staff and size."""
+    folder = run_folder(spark, "store_day_segmentation")
+    points = write_new_table(profiles(load_mart(spark, base_dir), ["store_id", "sale_date"]), f"{folder}/profiles")
+    return write_new_table(segment(points, ["store_id", "sale_date"]), f"{folder}/clusters")
 
 
-def store_elbow(spark: SparkSession, base_dir: str, k_max: int = 30) -> DataFrame:
-    """Within-cluster sum of squares for k = 1 .. min(k_max, stores), k-means++ starts."""
+def store_elbow(spark: SparkSession, base_dir: str, k_max: int = 30, starts: int = 2) -> DataFrame:
+    """Within-cluster sum of squares for k = 1 .. min(k_max, stores); all fits share their passes."""
     points = write_new_table(store_profiles(spark, base_dir), f"{run_folder(spark, 'store_elbow')}/profiles")
-    n = points.count()
-    means = points.agg(*[F.avg(c).alias(f"m_{c}") for c in PROFILE])
-    total = attach_row(points, means).agg(
-        F.sum(sum(F.pow(F.col(c) - F.col(f"m_{c}"), 2) for c in PROFILE)).alias("t")).first()["t"] or 0.0
-    distinct = points.select(*PROFILE).distinct().count()
-    rows = [(1, float(total))]
-    for k in range(2, min(k_max, n) + 1):
-        if k >= distinct:
-            rows.append((k, 0.0))
-            continue
-        model = best_kmeans(points, k, seeds=2, init="k-means||")
-        rows.append((k, float(model.summary.trainingCost)))
-    return spark.createDataFrame(rows, "k int, wcss double")
+    most = min(k_max, points.count())
+    distinct = points.select(*PROFILE).distinct().limit(most + 1).count()
+    sizes = [k for k in range(1, min(most, distinct) + 1) for _ in range(starts if k > 1 else 1)]
+    cost: dict[int, float] = dict.fromkeys(range(1, most + 1), 0.0)  # as many clusters as points leave no distance
+    for k, found in zip(sizes, kmeans_from_many_starts(points, PROFILE, sizes) if sizes else []):
+        cost[k] = min(cost[k] or np.inf, found.cost)
+    return spark.createDataFrame(sorted(cost.items()), "k int, wcss double")

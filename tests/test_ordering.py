@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.operators.ordering import ranks_by_value, with_running_totals
 from sparkfolio.operators.quantiles import exact_quantiles
-from sparkfolio.sources.tables import TEXT_OPTIONS, read_csv_by_name
+from sparkfolio.sources.tables import TEXT_OPTIONS, read_csv
 
 
 def test_ranks_with_null_groups_and_a_hot_value(spark):
@@ -40,5 +40,5 @@ def test_text_files_keep_every_value(spark, tmp_path):
     table = spark.createDataFrame(rows, "id long, name string")
     path = str(tmp_path / "other_header")
     table.select(F.col("name").alias("The Name"), F.col("id").alias("ID")).write.options(**TEXT_OPTIONS).csv(path)
-    back = read_csv_by_name(spark, path, table.schema, {"The Name": "name", "ID": "id"})
+    back = read_csv(spark, path, table.schema, {"The Name": "name", "ID": "id"})
     assert sorted((r.id, r.name) for r in back.collect()) == rows
