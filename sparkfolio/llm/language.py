@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.llm.batches import read_table, text_slices
@@ -16,7 +16,8 @@ from sparkfolio.llm.batches import read_table, text_slices
 SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 1500, 110 << 10
 #: A prediction is accepted if the runner-up needs this many bytes and this share more.
 MARGIN_BYTES, MARGIN_SHARE = 2, 0.01
-SHORT_BYTES = 300
+#: One compression level for texts of any length.
+LEVEL = 6
 
 
 def letters(text: Column) -> Column:
@@ -27,21 +28,21 @@ def letters(text: Column) -> Column:
 def fit_dictionaries(docs: DataFrame, lang: str = "lang", text: str = "text") -> dict[str, bytes]:
     """Raw-content dictionaries by language, most frequent language first.
 
-    Rows without language or text are left out.  ``SAMPLE_TEXTS`` texts at most are taken for each language, chosen by
-    a hash of the text.
+    Rows without language or text are left out.  ``SAMPLE_TEXTS`` different texts at most are taken for each language, those
+    with the lowest hashes; copies count once.
     """
     known = docs.select(F.col(lang).alias("lang"), letters(F.col(text)).alias("text")).where("lang is not null and text <> ''")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # a row for each language
-    if not counts:
-        return {}
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 3 * SAMPLE_TEXTS / n))))
     order = F.xxhash64("text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(order).alias("texts")).collect()  # a row for each language
+    if not sizes:
+        return {}
+    counts = {r["lang"]: r["n"] for r in sizes}
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, 3 * SAMPLE_TEXTS / r["texts"]))))
     middle = F.substr("text", F.greatest(F.lit(1), ((F.length("text") - SAMPLE_CHARS) / 2).cast("int")), F.lit(SAMPLE_CHARS))
-    drawn = (known.where(F.pmod(order, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-             .select("lang", order.alias("hash"), middle.alias("text")))
-    drawn.createOrReplaceTempView("sampled_texts")
-    rows = docs.sparkSession.sql(f"""SELECT lang, text FROM (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY hash, text) AS n
-                                     FROM sampled_texts) WHERE n <= {SAMPLE_TEXTS} ORDER BY lang, n""").toArrow()
+    drawn = known.where(F.pmod(order, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    drawn = drawn.groupBy("lang", order.alias("hash")).agg(F.min(middle).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash")).alias("n")
+    rows = drawn.select("lang", "text", place).where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").select("lang", "text").toArrow()
     by: dict[str, list[bytes]] = {}
     for name, body in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
         by.setdefault(name, []).append(body.encode())
@@ -61,13 +62,13 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "lang_pred string, score double, accepted boolean"])
     names = list(dictionaries)
 
-    def presses(level: int) -> list[zstandard.ZstdCompressor]:
+    def presses() -> list[zstandard.ZstdCompressor]:
         raw = zstandard.DICT_TYPE_RAWCONTENT
-        return [zstandard.ZstdCompressor(level=level, write_content_size=False, write_checksum=False, write_dict_id=False,
+        return [zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, write_checksum=False, write_dict_id=False,
                                          dict_data=zstandard.ZstdCompressionDict(dictionaries[k], dict_type=raw)) for k in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usual, thorough = presses(6), presses(19)
+        ready = presses()
         for part in text_slices(batches, "_plain"):
             best, score, sure = [], [], []
             for body in map(str.encode, part.column("_plain").to_pylist()):
@@ -76,7 +77,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
                     score.append(0.0)
                     sure.append(False)
                     continue
-                size = np.array([len(z.compress(body)) for z in (thorough if len(body) < SHORT_BYTES else usual)])
+                size = np.array([len(z.compress(body)) for z in ready])
                 ranked = np.sort(size)
                 best.append(names[int(size.argmin())])
                 score.append(float(1 / np.exp2(np.maximum(ranked[0] - size, -60.0)).sum()))

@@ -36,6 +36,13 @@ MONTHS = {
 MONTH = "(?i:" + "|".join(sorted({x for names in MONTHS.values() for x in names}, key=lambda x: (-len(x), x))) + ")"
 
 
+#: Longer values are permuted in pieces of so many characters.
+PIECE = 64
+#: Words that make a long number an account's even without a right check digit, and words that number the parts of a text.
+TOLD = re.compile(r"(?i)(?<![\w@.-])(?:account|card|compte|carte|cuenta|tarjeta|konto|karte|iban)(?:\s(?:number|no|num|numéro|número|nummer|nr))?[\s.:#]{1,3}$")
+PARTS = re.compile(r"(?i)(?<![\w@.-])(?:section|chapter|article|clause|version|release|v|sección|capítulo|chapitre|abschnitt|kapitel)[\s.:]{0,2}$")
+
+
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
     """Keyed permutation of the numbers below ``size``: a balanced Feistel network, walked until the result fits."""
     half = max(1, (max(size - 1, 1).bit_length() + 1) // 2)
@@ -54,7 +61,16 @@ def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) ->
 
 
 def permute_characters(text: str, key: bytes, kind: str, undo: bool = False) -> str:
-    """Permute letters and digits, each within its own class; all other characters stay where they are."""
+    """Permute letters and digits, each within its own class; all other characters stay where they are.
+
+    Of a value longer than ``PIECE``, each piece is permuted in a way that depends on the pseudonym of the one before.
+    """
+    if len(text) > PIECE:
+        out: list[str] = []
+        for k in range(0, len(text), PIECE):
+            before = (text[k - PIECE:k] if undo else out[-1]) if k else ""
+            out.append(permute_characters(text[k:k + PIECE], key, f"{kind}:{before}", undo))
+        return "".join(out)
     classes = [next((c for c in (digits, ascii_lowercase, ascii_uppercase) if x in c), "") for x in text]
     value, size = 0, 1
     for x, c in zip(text, classes):
@@ -76,6 +92,12 @@ def luhn_digit(number: str) -> str:
     return str(-total % 10)
 
 
+def checked(text: str) -> bool:
+    """Whether a number ends in its check digit."""
+    number = re.sub(r"\D", "", text)
+    return luhn_digit(number[:-1]) == number[-1]
+
+
 def _refill(shape: str, value: str) -> str:
     """``shape`` with its digits replaced by those of ``value``."""
     rest = iter(value)
@@ -83,7 +105,10 @@ def _refill(shape: str, value: str) -> str:
 
 
 def account(text: str, key: bytes, undo: bool = False) -> str | None:
-    """Card and account numbers of 13 to 19 digits: those with a right check digit keep one, others stay without."""
+    """Card and account numbers of 13 to 19 digits: those with a right check digit keep one, others stay without.
+
+    In running text, the latter are taken only after a word of ``TOLD``.
+    """
     number = re.sub(r"\D", "", text)
     if len(set(number)) == 1:
         return None
@@ -255,6 +280,9 @@ def pseudonymize(text: str, key: bytes, undo: bool = False) -> tuple[str, int]:
             a, b = m.span(kind)
             if any(a < y and x < b for x, y, _ in spots):
                 continue
+            before = text[max(0, a - 40):a]
+            if kind == "ip" and PARTS.search(before) or kind == "account" and not checked(m[kind]) and not TOLD.search(before):
+                continue
             new = KINDS[kind][1](m[kind], key, undo)
             if new is not None:
                 spots.append((a, b, new))
@@ -291,7 +319,7 @@ def pseudonymize_documents(docs: DataFrame, key: bytes, text: str = "text", undo
 
 def session_key(spark: SparkSession) -> bytes:
     """The key in ``sparkfolio.pseudonym.key``; without it a public one, whose pseudonyms anyone can undo."""
-    return spark.conf.get(KEY_SETTING, "public").encode()[:64]
+    return blake2b(spark.conf.get(KEY_SETTING, "public").encode()).digest()
 
 
 def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -103,10 +103,14 @@ def encoder(path: str) -> WordEncoder:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, sample_rows: int = 1000, size: int = 64 << 10) -> bytes:
-    """A zstandard dictionary from the ids of ``sample_rows`` texts at most; empty if there are too few to train on."""
+    """A zstandard dictionary from the ids of ``sample_rows`` texts at most, of which the first 4,000 characters count.
+
+    It is empty only if the texts are too few or too short to train on.
+    """
+    share = min(1.0, 4 * sample_rows / max(docs.count(), 1))
     rows = (docs.select(F.substring("text", 1, 4000).alias("text")).where(F.length("text") > 0)
-            .sample(0.05, seed=11).limit(sample_rows).toArrow().column(0).combine_chunks())
-    if len(rows) < 20:
+            .sample(share, seed=11).limit(sample_rows).toArrow().column(0).combine_chunks())
+    if not len(rows):
         return b""
     ids, cut = encoder(tokenizer).encode(rows)
     try:

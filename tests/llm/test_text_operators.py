@@ -14,7 +14,8 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from sparkfolio.llm import decontaminate, language, packing, pseudonyms, quality, repeats, rules, simhash, tokens, warc
+from sparkfolio.llm import (decontaminate, language, manifest, packing, pseudonyms, quality, ranked_search, repeats, rules, similar_sets,
+                            simhash, tokens, warc)
 
 random.seed(5)
 VOCABULARY = ["".join(random.choices("abcdefgh", k=random.randint(2, 7))) for _ in range(400)]
@@ -65,8 +66,10 @@ def test_rule_order_changes_no_verdict():
     column = pa.array([t or "" for t in TEXTS])
     ordered = rules.order_rules(column)
     assert {x["rule"].name for x in ordered} == {r.name for r in rules.RULES}
-    kept = [bool(x) for x in rules.run_cascade(column, [x["rule"] for x in ordered])]
-    assert kept == [bool(x) for x in rules.run_cascade(column, list(rules.RULES))]
+    kept = [bool(x) for x in rules.run_cascade(rules.Texts(column), [x["rule"] for x in ordered])]
+    assert kept == [bool(x) for x in rules.run_cascade(rules.Texts(column), list(rules.RULES))]
+    again = rules.order_rules(column)
+    assert [x["rule"].name for x in again] == [x["rule"].name for x in ordered]
 
 
 def test_own_rules_replace_the_usual_ones(docs):
@@ -258,7 +261,7 @@ def test_quality_learns_from_labels(spark, docs, none):
 
 
 #: Personal values made up for this test.
-PRIVATE = ["und.34@mail7.example.com", "+1 (017) 555-7713", "9807915762804490", "4111 1111 1111 1111", "97.51.17.173", "123-45-6789",
+PRIVATE = ["und.34@mail7.example.com", "+1 (017) 555-7713", "9807915762804495", "4111 1111 1111 1111", "97.51.17.173", "123-45-6789",
            "GB82 WEST 1234 5698 7654 32", "2020-02-29", "29/02/2020", "12/31/1999"]
 
 
@@ -292,6 +295,24 @@ def test_other_numbers_stay(text):
     assert pseudonyms.pseudonymize(text, b"key") == (text, 0)
 
 
+#: Numbers made up for this test that only look like personal ones.
+@pytest.mark.parametrize("text", ["order 9807915762804490", "Section 4.1.2.3", "version 10.0.0.1", "at 1712345678901 ms"])
+def test_unchecked_numbers_stay_without_a_telling_word(text):
+    assert pseudonyms.pseudonymize(text, b"key") == (text, 0)
+    told = "account 9807915762804490"
+    new, n = pseudonyms.pseudonymize(told, b"key")
+    assert n == 1 and new != told and pseudonyms.pseudonymize(new, b"key", undo=True) == (told, 1)
+
+
+@pytest.mark.parametrize("length", [63, 64, 65, 214, 10_000, 300_001])
+def test_long_secrets_are_hidden(length):
+    """Secrets made up for this test."""
+    text = "token=" + ("aB3x" * length)[:length] + " end"
+    new, n = pseudonyms.pseudonymize(text, b"key")
+    assert n == 1 and len(new) == len(text) and ("aB3x" * 9) not in new
+    assert pseudonyms.pseudonymize(new, b"key", undo=True) == (text, 1)
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(x, 1000, b"k", "t") for x in range(1000)) == list(range(1000))
 
@@ -350,3 +371,101 @@ def test_archives(spark, tmp_path):
     assert index.record(index.captures("https://b.a.example/y?q=1")[0])[1] == big.encode()
     assert index.captures("http://missing.example/") == []
     assert warc.write_index(warc.write_archives(pages.limit(0), f"{folder}/none"), f"{folder}/none", 2).count() == 0
+
+
+def tree_of(leaves: list[str]) -> tuple[str, list[list[tuple[list[str], list[str]]]]]:
+    """Root of runs of three, and the siblings left and right of every leaf on each level."""
+    paths, under = [[] for _ in leaves], [[i] for i in range(len(leaves))]
+    while len(leaves) > 1:
+        for k in range(len(leaves)):
+            run = k // 3 * 3
+            for leaf in under[k]:
+                paths[leaf].append((leaves[run:k], leaves[k + 1:run + 3]))
+        under = [sum(under[k:k + 3], []) for k in range(0, len(leaves), 3)]
+        leaves = [hashlib.sha256("".join(leaves[k:k + 3]).encode()).hexdigest() for k in range(0, len(leaves), 3)]
+    return leaves[0], paths
+
+
+@pytest.mark.parametrize("levels", [1, 7])
+def test_manifest_equals_a_plain_tree(spark, monkeypatch, levels):
+    """One level a pass makes blocks of three rows, so that passes meet; groups of 1, 2, 3, 10 and 28 rows, one named by null."""
+    monkeypatch.setattr(manifest, "LEVELS", levels)
+    groups = {None: 3, "": 1, "a": 28, "b": 10, "é": 2}
+    rows = [(len(g or "") + 100 * k, g, f"{k:04d}{g}") for k, (g, n) in enumerate((g, k) for g, n in groups.items() for k in range(n))]
+    table = spark.createDataFrame(rows, "doc_id long, source string, leaf string").repartition(4)
+    got = {(r.source, r.leaf): r for r in manifest.build_manifest(table).withColumn(
+        "folded", manifest.folded(manifest.F.col("leaf"), manifest.F.col("path"))).collect()}
+    order = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = {g: tree_of([r[2] for r in sorted(x for x in rows if x[1] == g)]) for g in groups}
+    root, above = tree_of([trees[g][0] for g in order])
+    for g, way in zip(order, above):
+        for leaf, own in zip([r[2] for r in sorted(x for x in rows if x[1] == g)], trees[g][1]):
+            r = got[g, leaf]
+            assert (r.subroot, r.root, r.folded) == (trees[g][0], root, root)
+            assert [(x.left, x.right) for x in r.path] == [("".join(a), "".join(b)) for a, b in own + way]
+    assert manifest.build_manifest(table.limit(0)).count() == 0
+
+
+def plain_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    sets = {}
+    for i, text in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    root = {i: i for i in sets}
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    for i in sets:
+        for j in sets:
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                a, b = sorted((find(i), find(j)))
+                root[b] = a
+    return {i: (len(sets[i]), find(i)) for i in sets}
+
+
+def test_similar_sets_match_brute_force(spark, docs, none, monkeypatch):
+    """Near copies, a common passage in short texts and small sets; a small ``BLOCK`` splits the comparison of what is left."""
+    monkeypatch.setattr(similar_sets, "BLOCK", 4000)
+    rng = random.Random(7)
+    base, passage = prose(150).split(), prose(50)
+
+    def edited(words: list[str], n: int) -> str:
+        words = list(words)
+        for _ in range(n):
+            words[rng.randrange(len(words))] = rng.choice(VOCABULARY)
+        return " ".join(words)
+
+    texts = [edited(base, rng.randint(0, 8)) for _ in range(60)] + [passage + " " + prose(rng.randint(0, 25)) for _ in range(60)]
+    for n in (3, 5, 6, 9, 14, 30, 700):
+        one = prose(n).split()
+        texts += [edited(one, k // 2 * max(1, n // 60)) for k in range(6)]
+    made = dict(enumerate(texts)) | {1000 + i: t for i, t in enumerate(TEXTS)}
+    table = spark.createDataFrame(list(made.items()), "doc_id long, text string").repartition(3)
+    assert by_id(similar_sets.similar_documents(table), "n_shingles", "component_id") == plain_groups(made)
+    assert similar_sets.similar_documents(none).count() == 0
+
+
+def test_ranked_search_equals_scoring_everything(spark, docs, none, monkeypatch):
+    monkeypatch.setattr(ranked_search, "FREQUENT", 0.1)
+    items = {"a": SHARED, "b": " ".join(VOCABULARY[:30]), "c": "Of $$$ of", "n": None, "e": "?"}
+    table = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    bags = {i: collections.Counter(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")))
+            for i, t in enumerate(TEXTS)}
+    n, total = sum(map(bool, bags.values())), sum(sum(b.values()) for b in bags.values())
+    want = []
+    for name, text in items.items():
+        terms = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()))
+        scores = []
+        for i, bag in bags.items():
+            size = 50 + 50 * sum(bag.values()) * n // total
+            score = sum(int(np.floor(1000 * np.log((2 * n + 2) / (2 * sum(t in b for b in bags.values()) + 1))))
+                        * (1_000_000_000 * bag[t] // (1000 * bag[t] + 20 * size)) for t in terms if bag[t])
+            if score > 0:
+                scores.append((-score, i))
+        want += [(name, k, i, -s) for k, (s, i) in enumerate(sorted(scores)[:4], 1)]
+    found = ranked_search.search_documents(docs.repartition(6), table, top=4)
+    assert sorted((r.item_id, r["rank"], r.doc_id, r.score) for r in found.collect()) == sorted(want)
+    assert ranked_search.search_documents(none, table).count() == 0 == ranked_search.search_documents(docs, table.limit(0)).count()
