@@ -30,9 +30,8 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows (nulls equal) and extra copies of a table."""
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    both = rows.withColumn("__k", F.lit(0)).join(distinct.withColumn("__k", F.lit(0)), "__k")
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    both = copies.agg(F.coalesce(F.sum("__copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return both.select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
                        (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"))
 

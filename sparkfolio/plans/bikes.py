@@ -52,22 +52,21 @@ def reject_reason(df: DataFrame):
     )
 
 
-def split_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, quarantined) from raw trips; whole-row repeats removed first."""
+def judge_trips(trips: DataFrame) -> DataFrame:
+    """Distinct trips with the ``reason`` for which a trip is rejected; only the others are cleaned and get the added columns."""
     distinct = trips.distinct()
     marked = distinct.withColumn("reason", reject_reason(distinct))
-    rejected = marked.where(F.col("reason").isNotNull())
-    kept = marked.where(F.col("reason").isNull()).drop("reason")
-    kept = kept.select(
-        *[clean_label(c).alias(c) if c in TEXT_COLS else F.col(c) for c in kept.columns]
-    ).select(
-        *[c for c in kept.columns if c != "trip_duration"],
-        (F.lit(YEAR) - F.col("birth_year")).cast("int").alias("age"),
-        minutes_between("start_time", "end_time").alias("ride_minutes"),
-        F.date_format("start_time", "EEEE").alias("weekday"),
-        F.hour("start_time").alias("hour"),
-    ).select(*CLEAN_COLS)
-    return kept, rejected
+    kept = F.col("reason").isNull()
+    added = {"age": (F.lit(YEAR) - F.col("birth_year")).cast("int"), "ride_minutes": minutes_between("start_time", "end_time"),
+             "weekday": F.date_format("start_time", "EEEE"), "hour": F.hour("start_time")}
+    return marked.withColumns({c: F.when(kept, clean_label(c)).otherwise(F.col(c)) for c in TEXT_COLS}
+                              | {c: F.when(kept, value) for c, value in added.items()})
+
+
+def split_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, quarantined) from raw trips; whole-row repeats removed first."""
+    judged = judge_trips(trips)
+    return judged.where("reason is null").select(*CLEAN_COLS), judged.where("reason is not null").select(*trips.columns, "reason")
 
 
 def clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,13 +75,11 @@ def clean_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trips_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate and clean trips; write the clean table and the quarantine
-    (rejected rows with their reason) to a fresh folder of this run, and
-    return the clean table as written."""
-    kept, rejected = split_trips(read_raw(spark, base_dir, "trips", RAW_SCHEMAS["trips"]))
-    folder = run_folder(spark, "trips_clean")
-    write_new_table(rejected, f"{folder}/quarantine")
-    return write_new_table(kept, f"{folder}/clean")
+    """Validate and clean trips in one pass; the table of this run is partitioned into accepted trips, which are returned,
+    and the quarantine of rejected ones with their reason."""
+    judged = judge_trips(read_raw(spark, base_dir, "trips", RAW_SCHEMAS["trips"])).withColumn("accepted", F.col("reason").isNull())
+    written = write_new_table(judged, f"{run_folder(spark, 'trips_clean')}/trips", partition_by=["accepted"])
+    return written.where("accepted").select(*CLEAN_COLS)
 
 
 def _share_within(df: DataFrame, parent: str, count: str = "rides"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,17 +61,17 @@ def ingest(spark: SparkSession, base_dir: str, namespace: str, tables: list[str]
     for name in tables or RAW_TABLES:
         schema = RAW_SCHEMAS[name]
         cols = [f.name for f in schema.fields]
-        target = f"`{namespace}`.`{name}`"
         start = time.time()
-        if spark.catalog.tableExists(name, namespace):
-            audit.append((name, "exists", None, len(cols), ",".join(cols), 0.0))
-            continue
         try:
-            write_new_table(read_raw(spark, base_dir, name, schema), f"{attempt}/{name}")
+            if spark.catalog.tableExists(name, namespace):
+                audit.append((name, "exists", None, len(cols), ",".join(cols), 0.0))
+                continue
+            table = write_new_table(read_raw(spark, base_dir, name, schema), f"{attempt}/{name}")
             spark.catalog.createTable(f"{namespace}.{name}", f"{attempt}/{name}", "parquet", schema)
-            written = spark.table(target).count()
-            audit.append((name, "written", written, len(cols), ",".join(cols), round(time.time() - start, 3)))
+            # the count comes from the footers of the files, not from their rows
+            audit.append((name, "written", table.count(), len(cols), ",".join(cols), round(time.time() - start, 3)))
         except Exception:  # one failed table never stops the others
+            logging.getLogger(__name__).exception("table %s was not loaded", name)
             audit.append((name, "failed", None, len(cols), ",".join(cols), round(time.time() - start, 3)))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 

@@ -24,14 +24,18 @@ CLEAN_COLS = ["transaction_id", "cust_id", "tran_date", "prod_cat", "prod_subcat
               "store_type", "is_return"]
 
 
+def read_dates(purchases: DataFrame) -> DataFrame:
+    """Distinct purchases with the day-first date read as ``tran_date``, beside its text as ``written_date``."""
+    distinct = purchases.distinct().withColumnRenamed("tran_date", "written_date")
+    return distinct.withColumns({"tran_date": parse_day_first("written_date"), "is_return": F.col("qty") < 0})
+
+
 def split_purchases(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): distinct rows with a readable day-first date,
     and the distinct rows whose date cannot be read."""
-    distinct = purchases.distinct().withColumn("__d", parse_day_first("tran_date"))
-    bad = distinct.where(F.col("__d").isNull()).drop("__d")
-    good = distinct.where(F.col("__d").isNotNull()).withColumn("tran_date", F.col("__d")).drop("__d")
-    good = good.withColumn("is_return", F.col("qty") < 0).select(*CLEAN_COLS)
-    return good, bad
+    dated = read_dates(purchases)
+    bad = dated.where("tran_date is null").drop("tran_date").withColumnRenamed("written_date", "tran_date")
+    return dated.where("tran_date is not null").select(*CLEAN_COLS), bad.select(*purchases.columns)
 
 
 def clean_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,13 +43,11 @@ def clean_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchases_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean purchases: written partitioned by year, with the unreadable
-    rows in a quarantine table beside it; returns the clean table."""
-    good, bad = split_purchases(read_raw(spark, base_dir, "purchases"))
-    folder = run_folder(spark, "purchases_clean")
-    write_new_table(bad, f"{folder}/quarantine")
-    written = write_new_table(good.withColumn("year", F.year("tran_date")), f"{folder}/clean", partition_by=["year"])
-    return written.select(*CLEAN_COLS)
+    """Clean purchases, written in one pass and partitioned by year; rows without a readable date form the partition without
+    a year, which is their quarantine."""
+    dated = read_dates(read_raw(spark, base_dir, "purchases")).withColumn("year", F.year("tran_date"))
+    written = write_new_table(dated, f"{run_folder(spark, 'purchases_clean')}/purchases", partition_by=["year"])
+    return written.where("year is not null").select(*CLEAN_COLS)
 
 
 def _volumes(df: DataFrame, keys: list[str]) -> DataFrame:
