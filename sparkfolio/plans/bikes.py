@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions.numbers import band, equal_width_bin, lift_pct, pct
@@ -286,3 +286,31 @@ def load_trip_quarters(spark: SparkSession, paths: dict[int, str], renames: dict
     trips = write_new_table(reduce(DataFrame.unionByName, parts), f"{folder}/trips")
     write_report(trips.rollup("quarter").agg(F.count(F.lit(1)).alias("rows")), f"{folder}/rows")
     return trips
+
+
+def station_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where bikes run out or pile up: rides leaving and reaching each station, and bikes carried in or out between rides.
+
+    A ride that starts elsewhere than its bike's last ride ended shows that the bike was carried.  All rides count that do not
+    end before they start, whatever is known of the rider, as a missing ride would break the path of its bike.
+    At every station first_bikes + arrivals + carried_in = departures + carried_out + last_bikes.
+
+    Rides are distributed by bike once: removing copies and following the bike both work within that distribution.
+    """
+    rides = read_raw(spark, base_dir, "trips").where("end_time >= start_time").select(
+        "bike_id", "trip_id", "start_time", "from_station_id", "to_station_id").repartition("bike_id").distinct()
+    path = Window.partitionBy("bike_id").orderBy("start_time", "trip_id")
+    path_rides = rides.select("from_station_id", "to_station_id", F.lag("to_station_id").over(path).alias("came_from"),
+                              F.lead("from_station_id").over(path).alias("goes_on_from"))
+
+    def visit(station: str, departure: int, other: str) -> Column:
+        carried = F.coalesce(F.col(other) != F.col(station), F.lit(False)).cast("int")
+        end_of_path = F.col(other).isNull().cast("int")
+        none = F.lit(0)
+        return F.struct(
+            F.col(station).alias("station_id"), F.lit(departure).alias("departures"), F.lit(1 - departure).alias("arrivals"),
+            (carried if departure else none).alias("carried_in"), (none if departure else carried).alias("carried_out"),
+            (end_of_path if departure else none).alias("first_bikes"), (none if departure else end_of_path).alias("last_bikes"))
+
+    visits = path_rides.select(F.inline(F.array(visit("from_station_id", 1, "came_from"), visit("to_station_id", 0, "goes_on_from"))))
+    return visits.groupBy("station_id").agg(*[F.sum(c).alias(c) for c in visits.columns[1:]])

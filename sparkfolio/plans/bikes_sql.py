@@ -121,3 +121,16 @@ c AS (SELECT
 SELECT 'end_before_start' AS rule, a AS violations FROM c UNION ALL SELECT 'start_not_2019', b FROM c
 UNION ALL SELECT 'end_not_2019_2020', c FROM c UNION ALL SELECT 'age_over_94', d FROM c
 UNION ALL SELECT 'age_5_or_less', e FROM c UNION ALL SELECT 'duration_mismatch', f FROM c"""
+
+STATION_BALANCE_SQL = """
+WITH r AS (SELECT DISTINCT bike_id, trip_id, start_time, from_station_id AS a, to_station_id AS b FROM trips WHERE end_time >= start_time),
+n AS (SELECT *, row_number() OVER (PARTITION BY bike_id ORDER BY start_time, trip_id) AS i, count(*) OVER (PARTITION BY bike_id) AS n FROM r),
+carried AS (SELECT x.b AS left_at, y.a AS brought_to FROM n x JOIN n y ON y.bike_id = x.bike_id AND y.i = x.i + 1 WHERE x.b <> y.a),
+f AS (
+  SELECT a AS station_id, 'departures' AS what FROM n UNION ALL SELECT b, 'arrivals' FROM n
+  UNION ALL SELECT brought_to, 'carried_in' FROM carried UNION ALL SELECT left_at, 'carried_out' FROM carried
+  UNION ALL SELECT a, 'first' FROM n WHERE i = 1 UNION ALL SELECT b, 'last' FROM n WHERE i = n.n)
+SELECT station_id, count(*) FILTER (WHERE what = 'departures') AS departures, count(*) FILTER (WHERE what = 'arrivals') AS arrivals,
+       count(*) FILTER (WHERE what = 'carried_in') AS carried_in, count(*) FILTER (WHERE what = 'carried_out') AS carried_out,
+       count(*) FILTER (WHERE what = 'first') AS first_bikes, count(*) FILTER (WHERE what = 'last') AS last_bikes
+FROM f GROUP BY 1"""

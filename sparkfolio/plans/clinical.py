@@ -14,6 +14,8 @@ from sparkfolio.sources.tables import attach_row, read_raw
 AGE_CUTOFF = "2020-04-05"  # ages of living patients are taken at this date
 CHRONIC_MIN_YEARS = 1  # chronic when whole years of duration exceed this
 HEIGHT, WEIGHT = "OB-HT", "OB-WT"  # observation codes of height (cm) and weight (kg)
+INFECTION = 41100  # diagnosis code of the new virus
+CHRONIC_DAYS = 731  # a condition that has lasted this long is chronic
 BMI_EDGES = [18.5, 25.0, 30.0, 40.0]  # half-open body-mass index classes
 BMI_LABELS = ["healthy", "overweight", "obese"]
 
@@ -160,3 +162,51 @@ def patients_sharing_name(spark: SparkSession, base_dir: str) -> DataFrame:
         "__l", strip_ws("last_name"))
     counts = p.groupBy("__f", "__l").agg(F.count(F.lit(1)).alias("name_count")).where(F.col("name_count") >= 2)
     return p.join(counts, ["__f", "__l"]).select("patient_id", "first_name", "last_name", "birth_date", "name_count")
+
+
+def comorbid_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of diagnosis codes that patients have both of, how much oftener than by chance, and which of the two came first.
+
+    ``expected`` is the number of patients with both if the codes were independent among all patients; ``lift`` compares the
+    patients found with it.  Diagnoses shrink to the first date per patient and code before codes are paired, and only those
+    of one patient are.
+    """
+    patients = read_raw(spark, base_dir, "patients").select("patient_id")
+    first = read_raw(spark, base_dir, "diagnoses").join(patients, "patient_id", "left_semi").groupBy("patient_id", "code").agg(
+        F.min("start_date").alias("since"))
+    a, b = (first.select("patient_id", F.col("code").alias(f"code_{x}"), F.col("since").alias(f"since_{x}")) for x in "ab")
+    both = a.join(b, "patient_id").where("code_a < code_b").groupBy("code_a", "code_b").agg(
+        F.count(F.lit(1)).alias("patients_both"), F.count_if(F.col("since_a") < F.col("since_b")).alias("a_first"),
+        F.count_if(F.col("since_b") < F.col("since_a")).alias("b_first"))
+    per_code = first.groupBy("code").agg(F.count(F.lit(1)).alias("patients"))
+    for x in "ab":
+        both = both.join(per_code.select(F.col("code").alias(f"code_{x}"), F.col("patients").alias(f"patients_{x}")), f"code_{x}")
+    expected = F.col("patients_a") * F.col("patients_b") / F.col("__n").cast("double")
+    return attach_row(both, patients.agg(F.count(F.lit(1)).alias("__n"))).withColumn("expected", expected).select(
+        "code_a", "code_b", "patients_a", "patients_b", "patients_both", "expected",
+        (F.col("patients_both") / F.col("expected")).alias("lift"), "a_first", "b_first")
+
+
+def infection_severity(spark: SparkSession, base_dir: str, infection: int = INFECTION) -> DataFrame:
+    """Deaths, age and length of illness of infected patients by their number of chronic conditions.
+
+    An infection starts with a patient's first diagnosis of it and lasts until the latest end among the diagnoses of that day.
+    Chronic are other codes diagnosed at least :data:`CHRONIC_DAYS` before and not ended by then.
+    """
+    diagnoses = read_raw(spark, base_dir, "diagnoses")
+    ill = diagnoses.where(F.col("code") == infection).groupBy("patient_id", "start_date").agg(F.max("stop_date").alias("ended_on"))
+    infected = ill.groupBy("patient_id").agg(F.min("start_date").alias("infected_on"),
+                                             F.min_by("ended_on", "start_date").alias("well_on")).join(
+        read_raw(spark, base_dir, "patients").select("patient_id", "birth_date", "death_date"), "patient_id")
+    others = diagnoses.where(F.col("code") != infection).select("patient_id", "code", "start_date", "stop_date")
+    lasting = (F.datediff("infected_on", "start_date") >= CHRONIC_DAYS) & (
+        F.col("stop_date").isNull() | (F.col("stop_date") >= F.col("infected_on")))
+    chronic = infected.select("patient_id", "infected_on").join(others, "patient_id").where(lasting).groupBy("patient_id").agg(
+        F.count_distinct("code").alias("n"))
+    per = infected.join(chronic, "patient_id", "left").groupBy(
+        F.coalesce("n", F.lit(0)).cast("int").alias("chronic_conditions")).agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if(F.col("death_date") >= F.col("infected_on")).alias("deaths"),
+        F.avg(F.datediff("infected_on", "birth_date") / F.lit(365.25)).alias("mean_age"),
+        F.avg(F.datediff("well_on", "infected_on")).alias("mean_days_ill"))
+    return per.select("chronic_conditions", "patients", "deaths", (F.lit(100.0) * F.col("deaths") / F.col("patients")).alias("death_pct"),
+                      "mean_age", "mean_days_ill")

@@ -67,3 +67,25 @@ SELECT dimension, level, count(*) AS patients, 100.0 * count(*) / (SELECT count(
        CAST(min(age) AS INTEGER) AS min_age, CAST(max(age) AS INTEGER) AS max_age, avg(age) AS mean_age,
        median(age) AS median_age
 FROM d GROUP BY 1, 2"""
+
+COMORBID_CONDITIONS_SQL = """
+WITH d AS (SELECT patient_id, code, min(start_date) AS since FROM diagnoses WHERE patient_id IN (SELECT patient_id FROM patients) GROUP BY 1, 2),
+k AS (SELECT code, count(*) AS n FROM d GROUP BY 1),
+p AS (SELECT a.code AS code_a, b.code AS code_b, count(*) AS patients_both, count(*) FILTER (WHERE a.since < b.since) AS a_first,
+             count(*) FILTER (WHERE b.since < a.since) AS b_first
+      FROM d a JOIN d b ON a.patient_id = b.patient_id AND a.code < b.code GROUP BY 1, 2),
+e AS (SELECT p.*, ka.n AS patients_a, kb.n AS patients_b, ka.n * kb.n / (SELECT count(*) FROM patients)::DOUBLE AS expected
+      FROM p JOIN k ka ON ka.code = code_a JOIN k kb ON kb.code = code_b)
+SELECT code_a, code_b, patients_a, patients_b, patients_both, expected, patients_both / expected AS lift, a_first, b_first FROM e"""
+
+INFECTION_SEVERITY_SQL = """
+WITH i AS (SELECT patient_id, min(start_date) AS infected_on FROM diagnoses WHERE code = 41100 GROUP BY 1),
+p AS (SELECT i.*, birth_date, death_date,
+        (SELECT max(stop_date) FROM diagnoses d WHERE d.patient_id = i.patient_id AND d.code = 41100 AND d.start_date = i.infected_on) AS well_on,
+        (SELECT count(DISTINCT code) FROM diagnoses d WHERE d.patient_id = i.patient_id AND d.code <> 41100
+           AND i.infected_on - d.start_date >= 731 AND (d.stop_date IS NULL OR d.stop_date >= i.infected_on)) AS n
+      FROM i JOIN patients USING (patient_id))
+SELECT CAST(n AS INTEGER) AS chronic_conditions, count(*) AS patients, count(*) FILTER (WHERE death_date >= infected_on) AS deaths,
+       100.0 * count(*) FILTER (WHERE death_date >= infected_on) / count(*) AS death_pct,
+       avg((infected_on - birth_date) / 365.25) AS mean_age, avg(well_on - infected_on) AS mean_days_ill
+FROM p GROUP BY 1"""

@@ -159,6 +159,46 @@ def monthly_net_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_change.withColumn("mean_change", F.avg("change").over(Window.partitionBy()))
 
 
+def return_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every return beside the purchase it gives back, matched by transaction, customer and product.
+
+    ``purchase_date`` is the latest purchase not after the return; ``units_bought`` and ``units_back`` count what was bought
+    and returned up to the day of the return, that day included.  ``status`` is ``unmatched`` without a purchase, else
+    ``partial``, ``full`` or ``excess``.  One running window does it all, so returns are never joined to purchases.
+    """
+    r = F.col("is_return")
+    key = ["transaction_id", "cust_id", "prod_cat", "prod_subcat"]
+    so_far = Window.partitionBy(*key).orderBy("tran_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = clean_purchases(spark, base_dir).select(
+        *key, "tran_date", "is_return", (-F.col("qty")).alias("units"),
+        F.max(F.when(~r, F.col("tran_date"))).over(so_far).alias("purchase_date"),
+        F.coalesce(F.sum(F.when(~r, F.col("qty"))).over(so_far), F.lit(0)).cast("long").alias("units_bought"),
+        F.sum(F.when(r, -F.col("qty"))).over(so_far).alias("units_back"))
+    status = (F.when(F.col("purchase_date").isNull(), "unmatched").when(F.col("units_back") > F.col("units_bought"), "excess")
+              .when(F.col("units_back") == F.col("units_bought"), "full").otherwise("partial"))
+    return rows.where("is_return").select(
+        *key, F.col("tran_date").alias("return_date"), "units", "purchase_date",
+        F.datediff("tran_date", "purchase_date").alias("days_to_return"), "units_bought", "units_back", status.alias("status"))
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in each later month, and what they spend; returns don't count.
+
+    Purchases shrink to one row per customer and month first; only those rows are ordered by customer.
+    """
+    month = F.trunc("tran_date", "month").alias("month")
+    active = clean_purchases(spark, base_dir).where(~F.col("is_return")).groupBy("cust_id", month).agg(
+        F.sum("total_amt").alias("amount"))
+    cohort = F.min("month").over(Window.partitionBy("cust_id"))
+    per = active.withColumn("cohort_month", cohort).groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return per.withColumn("customers", size).select(
+        "cohort_month", "months_since", "customers", "active",
+        (F.lit(100.0) * F.col("active") / F.col("customers")).alias("retention_pct"), "amount")
+
+
 def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases and returns report in long form: monthly volumes, return
     rates by product, returning customers and age at purchase, from purchases cleaned once."""

@@ -75,3 +75,26 @@ SELECT store_type, CAST(position AS INTEGER) AS position, cust_id, net_amount, t
 MONTHLY_NET_CHANGE_SQL = f"""WITH mv AS ({MONTHLY_PURCHASE_VOLUME_SQL}),
 ch AS (SELECT period_end, net_amount, net_amount - lag(net_amount) OVER (ORDER BY period_end) AS change FROM mv)
 SELECT period_end, net_amount, change, avg(change) OVER () AS mean_change FROM ch"""
+
+RETURN_MATCHING_SQL = f"""{_CLEAN},
+r AS (SELECT row_number() OVER () AS id, * FROM c WHERE is_return),
+b AS (SELECT r.id, max(p.tran_date) AS purchase_date, coalesce(sum(p.qty), 0)::BIGINT AS units_bought
+      FROM r LEFT JOIN (SELECT * FROM c WHERE NOT is_return) p ON p.transaction_id = r.transaction_id AND p.cust_id = r.cust_id
+        AND p.prod_cat = r.prod_cat AND p.prod_subcat = r.prod_subcat AND p.tran_date <= r.tran_date GROUP BY 1),
+k AS (SELECT r.id, -sum(o.qty)::BIGINT AS units_back
+      FROM r JOIN r o ON o.transaction_id = r.transaction_id AND o.cust_id = r.cust_id
+        AND o.prod_cat = r.prod_cat AND o.prod_subcat = r.prod_subcat AND o.tran_date <= r.tran_date GROUP BY 1)
+SELECT transaction_id, cust_id, prod_cat, prod_subcat, tran_date AS return_date, -qty AS units, purchase_date,
+       CAST(tran_date - purchase_date AS INTEGER) AS days_to_return, units_bought, units_back,
+       CASE WHEN purchase_date IS NULL THEN 'unmatched' WHEN units_back > units_bought THEN 'excess'
+            WHEN units_back = units_bought THEN 'full' ELSE 'partial' END AS status
+FROM r JOIN b USING (id) JOIN k USING (id)"""
+
+CUSTOMER_COHORTS_SQL = f"""{_CLEAN},
+p AS (SELECT * FROM c WHERE NOT is_return),
+f AS (SELECT cust_id, date_trunc('month', min(tran_date))::DATE AS cohort_month FROM p GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS customers FROM f GROUP BY 1),
+a AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, tran_date) AS INTEGER) AS months_since,
+             count(DISTINCT cust_id) AS active, sum(total_amt) AS amount FROM p JOIN f USING (cust_id) GROUP BY 1, 2)
+SELECT cohort_month, months_since, customers, active, 100.0 * active / customers AS retention_pct, amount
+FROM a JOIN s USING (cohort_month)"""

@@ -22,6 +22,7 @@ CASES = [
     ("station_hour_modes", bikes.station_hour_modes, bikes_sql.STATION_HOUR_MODES_SQL),
     ("ride_minutes_histogram", bikes.ride_minutes_histogram, bikes_sql.RIDE_MINUTES_HISTOGRAM_SQL),
     ("trip_rule_violations", bikes.trip_rule_violations, bikes_sql.TRIP_RULE_VIOLATIONS_SQL),
+    ("station_balance", bikes.station_balance, bikes_sql.STATION_BALANCE_SQL),
 ]
 
 

@@ -16,6 +16,8 @@ CASES = [
     ("bmi_report", clinical.bmi_report, clinical_sql.BMI_REPORT_SQL),
     ("condition_code_conflicts", clinical.condition_code_conflicts, clinical_sql.CONDITION_CODE_CONFLICTS_SQL),
     ("patients_sharing_name", clinical.patients_sharing_name, clinical_sql.PATIENTS_SHARING_NAME_SQL),
+    ("comorbid_conditions", clinical.comorbid_conditions, clinical_sql.COMORBID_CONDITIONS_SQL),
+    ("infection_severity", clinical.infection_severity, clinical_sql.INFECTION_SEVERITY_SQL),
 ]
 
 

@@ -21,6 +21,8 @@ CASES = [
     ("top_customers_per_store_type", purchases.top_customers_per_store_type,
      purchases_sql.TOP_CUSTOMERS_PER_STORE_TYPE_SQL),
     ("monthly_net_change", purchases.monthly_net_change, purchases_sql.MONTHLY_NET_CHANGE_SQL),
+    ("return_matching", purchases.return_matching, purchases_sql.RETURN_MATCHING_SQL),
+    ("customer_cohorts", purchases.customer_cohorts, purchases_sql.CUSTOMER_COHORTS_SQL),
 ]
 
 
