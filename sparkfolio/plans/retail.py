@@ -283,22 +283,22 @@ def holiday_lift(spark: SparkSession, base_dir: str, mart: DataFrame | None = No
     return _lift_rows(mart, F.col("holiday_description") != F.lit(NO_HOLIDAY), [])
 
 
-def weekend_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+def weekend_lift(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Per store, percent lift of mean units and revenue per section-day on weekends."""
-    mart = _store_rows(load_mart(spark, base_dir))
+    mart = _store_rows(mart or load_mart(spark, base_dir))
     return _lift_rows(mart, is_weekend("sale_date"), ["store_id"])
 
 
-def best_days_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
+def best_days_per_store(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Each store's highest-revenue day or days (ties kept)."""
-    days = store_day_revenue(load_mart(spark, base_dir)).where(F.col("revenue").isNotNull())
+    days = store_day_revenue(mart or load_mart(spark, base_dir)).where(F.col("revenue").isNotNull())
     best = days.withColumn("__max", F.max("revenue").over(Window.partitionBy("store_id")))
     return best.where(F.col("revenue") == F.col("__max")).select("store_id", "store_name", "sale_date", "revenue")
 
 
-def monthly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_revenue_change(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Monthly store revenue and percent change on the store's previous month present."""
-    mart = _store_rows(load_mart(spark, base_dir))
+    mart = _store_rows(mart or load_mart(spark, base_dir))
     per = mart.groupBy("store_id", "year", "month").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
     prev = F.lag("revenue").over(Window.partitionBy("store_id").orderBy("year", "month"))
     return per.select(
@@ -376,18 +376,18 @@ def assortment_sku_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def section_revenue_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+def section_revenue_mix(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Each section's percent of its store's revenue."""
-    mart = _store_rows(load_mart(spark, base_dir)).where(F.col("section").isNotNull())
+    mart = _store_rows(mart or load_mart(spark, base_dir)).where(F.col("section").isNotNull())
     per = mart.groupBy("store_id", "section").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("store_id"))
     return per.select("store_id", "section", "revenue", F.try_divide(F.lit(100.0) * F.col("revenue"), total)
                       .alias("share_pct"))
 
 
-def revenue_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_box_stats(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Box-plot numbers of section-day revenue per section."""
-    mart = load_mart(spark, base_dir).where(F.col("section").isNotNull() & F.col("revenue").isNotNull())
+    mart = (mart or load_mart(spark, base_dir)).where(F.col("section").isNotNull() & F.col("revenue").isNotNull())
     return box_stats(mart, ["section"], "revenue")
 
 
@@ -406,24 +406,24 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return q.join(whisk, keys).select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
-def low_revenue_days(spark: SparkSession, base_dir: str, limit: float = 10000.0, min_days: int = 2) -> DataFrame:
+def low_revenue_days(spark: SparkSession, base_dir: str, limit: float = 10000.0, min_days: int = 2, mart: DataFrame | None = None) -> DataFrame:
     """Flag stores with at least ``min_days`` days of revenue below ``limit``."""
-    days = store_day_revenue(load_mart(spark, base_dir))
+    days = store_day_revenue(mart or load_mart(spark, base_dir))
     per = days.groupBy("store_id").agg(F.count_if(F.col("revenue") < F.lit(limit)).alias("low_days"))
     return per.select("store_id", F.col("low_days").cast("long"), (F.col("low_days") >= min_days).alias("flagged"))
 
 
-def stores_above_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+def stores_above_mean(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Stores whose total revenue is at or above the mean over stores."""
-    mart = _store_rows(load_mart(spark, base_dir))
+    mart = _store_rows(mart or load_mart(spark, base_dir))
     per = mart.groupBy("store_id").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
     with_mean = per.withColumn("mean_revenue", F.avg("revenue").over(Window.partitionBy()))
     return with_mean.where(F.col("revenue") >= F.col("mean_revenue"))
 
 
-def store_month_pivot(spark: SparkSession, base_dir: str, year: int = 2022) -> DataFrame:
+def store_month_pivot(spark: SparkSession, base_dir: str, year: int = 2022, mart: DataFrame | None = None) -> DataFrame:
     """Store x month revenue matrix for one year (conditional sums, one pass)."""
-    mart = _store_rows(load_mart(spark, base_dir)).where(F.col("year") == year)
+    mart = _store_rows(mart or load_mart(spark, base_dir)).where(F.col("year") == year)
     months = []
     for m in range(1, 13):
         in_month = F.col("month") == m
@@ -437,9 +437,9 @@ def store_month_pivot(spark: SparkSession, base_dir: str, year: int = 2022) -> D
     return per.withColumn("total", total)
 
 
-def seeded_row_shuffle(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+def seeded_row_shuffle(spark: SparkSession, base_dir: str, seed: int = 42, mart: DataFrame | None = None) -> DataFrame:
     """A reproducible random order of mart rows: positions 1..n from a seeded hash."""
-    mart = load_mart(spark, base_dir).select("section_id", "store_name", "sale_date")
+    mart = (mart or load_mart(spark, base_dir)).select("section_id", "store_name", "sale_date")
     return positions_by_hash(mart, ["section_id", "store_name", "sale_date"], seed)
 
 
@@ -472,14 +472,15 @@ def sales_join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return step_counts(steps).join(found, "step").select("step", "rows_in", "rows_out", "unmatched", "repeated_rows")
 
 
-def retail_kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def retail_kpi_report(spark: SparkSession, base_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """The retail KPI report as one long table (kpi, key, measure, value).
 
     Combines yearly growth, store rankings, staffing gap, assortment,
-    schedules, tills, price-change mix and event and holiday lift.  The mart
-    is written once and every part reads the columns it needs from it.
+    schedules, tills, price-change mix and event and holiday lift.  Every part
+    reads the columns it needs from a published mart or, without one, from a
+    mart written once.
     """
-    mart = write_new_table(load_mart(spark, base_dir), f"{run_folder(spark, 'retail_kpi_report')}/mart")
+    mart = mart or write_new_table(load_mart(spark, base_dir), f"{run_folder(spark, 'retail_kpi_report')}/mart")
 
     def long(df: DataFrame, kpi: str, key_cols: list[str], measures: list[str]) -> DataFrame:
         key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]) if key_cols else F.lit("")

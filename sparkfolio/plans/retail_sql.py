@@ -178,3 +178,20 @@ h AS (SELECT *, ((substr(c, 1, 2)::INT * 60 + substr(c, 4, 2)::INT + substr(c, 7
 SELECT store_id, store_name, o || ' - ' || c AS schedule, CASE WHEN raw <= 0 THEN raw + 24 ELSE raw END AS hours_open,
        open_days, revenue, revenue / ((CASE WHEN raw <= 0 THEN raw + 24 ELSE raw END) * open_days) AS revenue_per_open_hour
 FROM h"""
+
+_CLOSING_DAYS = "month(holiday_date) * 100 + day(holiday_date) IN (101, 1225) AND year(holiday_date) BETWEEN 2021 AND 2023"
+
+HOLIDAY_CALENDAR_SQL = f"""
+WITH c AS (SELECT store_id, {_clean('store_name')} AS store_name, holiday_date, {_clean('description')} AS description,
+                  lower(kind) AS kind, fixed FROM store_holidays),
+feast AS (SELECT unnest([DATE '2020-06-11', DATE '2021-06-03', DATE '2022-06-16', DATE '2023-06-08', DATE '2024-05-30']) AS day),
+c1 AS (SELECT c.* REPLACE (CASE WHEN description = 'Corpo de Deus' THEN coalesce(day, holiday_date) ELSE holiday_date END AS holiday_date)
+       FROM c LEFT JOIN feast ON year(day) = year(holiday_date)),
+c2 AS (SELECT * REPLACE (CASE WHEN year(holiday_date) NOT BETWEEN 2020 AND 2024 THEN description
+                              WHEN strftime(holiday_date, '%d/%m') = '24/06' THEN 'Dia de São João'
+                              WHEN strftime(holiday_date, '%d/%m') = '13/06' THEN 'Dia de Santo António'
+                              ELSE description END AS description) FROM c1),
+sold AS (SELECT DISTINCT {_clean('store_name')} AS store_name, sale_date FROM section_sales)
+SELECT DISTINCT store_id, c2.store_name, holiday_date, description,
+       CASE WHEN NOT ({_CLOSING_DAYS}) THEN kind WHEN sold.sale_date IS NULL THEN 'fechado' ELSE 'aberto' END AS kind, fixed
+FROM c2 LEFT JOIN sold ON sold.store_name = c2.store_name AND sale_date = holiday_date"""
