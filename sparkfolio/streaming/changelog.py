@@ -12,6 +12,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Input of one micro-batch.  Each batch loads and commits every state partition, so a feed of many small files is read in
+#: few batches; after a stop, at most one is done again.
+BATCH_BYTES = 512 * 1024 ** 2
+
+
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files under ``source`` as a stream, with its state in RocksDB.
+
+    A batch takes files up to ``batch_bytes`` together, and one at least.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")  # costs a lookup for each write
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def append_batch(path: str):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkfolio.functions.dates import parse_day_first
 from sparkfolio.session import run_folder
 from sparkfolio.sources.schemas import RAW_SCHEMAS
-from sparkfolio.streaming.changelog import append_batch, current, run_to_end
+from sparkfolio.streaming.changelog import BATCH_BYTES, append_batch, current, file_stream, run_to_end
 
 RESULT_KEYS = ["tran_date", "store_type"]
 RESULT_SCHEMA = "tran_date date, store_type string, purchases bigint, returns bigint, net_amount double"
@@ -33,13 +33,10 @@ def daily_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def run_purchase_daily(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_purchase_daily(spark: SparkSession, source: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process new purchase files under ``source`` and return the current
     totals; re-running with the same ``state_dir`` resumes after a stop."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    reader = spark.readStream.schema(RAW_SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    stream = file_stream(spark, source, RAW_SCHEMAS["purchases"], batch_bytes)
     result = os.path.join(state_dir, "result")
     writer = daily_totals(stream).writeStream.outputMode("update").foreachBatch(append_batch(result))
     run_to_end(writer, os.path.join(state_dir, "checkpoint"))

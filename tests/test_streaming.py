@@ -92,3 +92,17 @@ def test_station_hourly_takes_a_folder_in_reverse_order_with_a_start_far_ahead(s
     want = duckdb.sql("""SELECT from_station_id, strftime(date_trunc('hour', start_time), '%Y-%m-%d %H:%M:%S'), count(DISTINCT trip_id)
                          FROM moved GROUP BY ALL""").fetchall()
     assert got == set(want)
+
+
+def _batches(spark, state: str) -> int:
+    return spark.read.parquet(f"{state}/result").select("__batch").distinct().count()
+
+
+def test_purchase_daily_reads_small_files_together(spark, sf, duck):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    _split_files(spark, f"{sf}/purchases.parquet", 6, f"{work}/feed")
+    assert_same_rows(pstream.run_purchase_daily(spark, f"{work}/feed", f"{work}/one"), duck, streams_sql.PURCHASE_DAILY_STREAM_SQL)
+    assert _batches(spark, f"{work}/one") == 1
+    each = pstream.run_purchase_daily(spark, f"{work}/feed", f"{work}/each", batch_bytes=1)  # a file at a time
+    assert_same_rows(each, duck, streams_sql.PURCHASE_DAILY_STREAM_SQL)
+    assert _batches(spark, f"{work}/each") == 6
