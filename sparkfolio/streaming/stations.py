@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.session import run_folder
 from sparkfolio.sources.schemas import RAW_SCHEMAS
-from sparkfolio.streaming.changelog import append_batch, current, run_to_end
+from sparkfolio.streaming.changelog import BATCH_BYTES, append_batch, current, file_stream, run_to_end
 
 RESULT_KEYS = ["from_station_id", "window_start"]
 RESULT_SCHEMA = "from_station_id bigint, window_start timestamp_ntz, rides bigint, riders_subscriber bigint"
@@ -32,14 +32,11 @@ def hourly_counts(trips: DataFrame) -> DataFrame:
     )
 
 
-def run_station_hourly(spark: SparkSession, source: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_station_hourly(spark: SparkSession, source: str, state_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process every trips file under ``source`` not seen yet and return the
     current result.  Calling it again with the same ``state_dir`` after a
     stop resumes from the checkpoint: nothing is lost or counted twice."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    reader = spark.readStream.schema(RAW_SCHEMAS["trips"]).option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    stream = file_stream(spark, source, RAW_SCHEMAS["trips"], batch_bytes)
     result = os.path.join(state_dir, "result")
     writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(append_batch(result))
     run_to_end(writer, os.path.join(state_dir, "checkpoint"))

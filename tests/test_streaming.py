@@ -106,3 +106,13 @@ def test_purchase_daily_reads_small_files_together(spark, sf, duck):
     each = pstream.run_purchase_daily(spark, f"{work}/feed", f"{work}/each", batch_bytes=1)  # a file at a time
     assert_same_rows(each, duck, streams_sql.PURCHASE_DAILY_STREAM_SQL)
     assert _batches(spark, f"{work}/each") == 6
+
+
+def test_station_hourly_reads_small_files_together(spark, sf, duck):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    _split_files(spark, f"{sf}/trips.parquet", 3, f"{work}/feed")
+    assert_same_rows(stations.run_station_hourly(spark, f"{work}/feed", f"{work}/one"), duck, streams_sql.STATION_HOURLY_STREAM_SQL)
+    assert _batches(spark, f"{work}/one") == 1
+    each = stations.run_station_hourly(spark, f"{work}/feed", f"{work}/each", batch_bytes=1)  # a file at a time
+    assert_same_rows(each, duck, streams_sql.STATION_HOURLY_STREAM_SQL)
+    assert _batches(spark, f"{work}/each") == 3
