@@ -14,26 +14,30 @@ from pyspark.sql import functions as F
 from sparkfolio.functions.dates import week_monday
 from sparkfolio.operators.distributions import normal_sf_col, t_sf_col
 from sparkfolio.plans.retail import clean_sales, clean_shops
-from sparkfolio.sources.tables import read_raw
+from sparkfolio.session import run_folder
+from sparkfolio.sources.tables import read_raw, write_new_table
 
 TARGET_MEAN = 34000.0  # daily revenue the tests compare a store's mean with
 ALPHA = 0.05
 
 
 def matched_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned distinct sales with their shop's store and city."""
+    """Cleaned distinct sales with their shop's store and city.
+
+    Both sides grow with the chain, and sales that compress well look small enough to broadcast, so neither side is.
+    """
     sales = clean_sales(read_raw(spark, base_dir, "section_sales"))
     shops = clean_shops(read_raw(spark, base_dir, "shops")).select("section_id", "store_name", "store_id", "city")
-    return sales.join(shops, ["section_id", "store_name"], "inner")
+    return sales.join(shops.hint("merge"), ["section_id", "store_name"], "inner")
 
 
-def city_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+def city_monthly_revenue(spark: SparkSession, base_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Monthly and ISO-weekly revenue, units and selling stores per city.
 
     Each row is exploded into its month and its week once, so both series
     come from a single aggregation (one shuffle).
     """
-    m = matched_sales(spark, base_dir)
+    m = sales or matched_sales(spark, base_dir)
     periods = m.select(
         "city", "store_id", "revenue", "units",
         F.explode(F.array(
@@ -48,9 +52,9 @@ def city_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def city_store_extremes(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+def city_store_extremes(spark: SparkSession, base_dir: str, k: int = 3, sales: DataFrame | None = None) -> DataFrame:
     """The k best and k worst stores by total revenue in each city."""
-    per = matched_sales(spark, base_dir).groupBy("city", "store_id").agg(F.sum("revenue").alias("revenue"))
+    per = (sales or matched_sales(spark, base_dir)).groupBy("city", "store_id").agg(F.sum("revenue").alias("revenue"))
     best = per.withColumn(
         "position", F.row_number().over(Window.partitionBy("city").orderBy(F.desc_nulls_last("revenue"), "store_id"))
     ).withColumn("side", F.lit("best"))
@@ -61,20 +65,20 @@ def city_store_extremes(spark: SparkSession, base_dir: str, k: int = 3) -> DataF
     return both.select("city", "side", F.col("position").cast("int"), "store_id", "revenue")
 
 
-def store_daily_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+def store_daily_moments(spark: SparkSession, base_dir: str, sales: DataFrame | None = None) -> DataFrame:
     """Per store: days, mean and sample deviation of daily revenue.
 
     A day counts when at least one section has a revenue value.
     """
-    days = matched_sales(spark, base_dir).groupBy("store_id", "sale_date").agg(F.sum("revenue").alias("rev"))
+    days = (sales or matched_sales(spark, base_dir)).groupBy("store_id", "sale_date").agg(F.sum("revenue").alias("rev"))
     return days.where(F.col("rev").isNotNull()).groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rev").alias("mean"), F.stddev_samp("rev").alias("sd")
     ).where(F.col("n") >= 2)
 
 
-def store_mean_z_test(spark: SparkSession, base_dir: str, mu: float = TARGET_MEAN) -> DataFrame:
+def store_mean_z_test(spark: SparkSession, base_dir: str, mu: float = TARGET_MEAN, sales: DataFrame | None = None) -> DataFrame:
     """One-sided z-test per store: is mean daily revenue greater than ``mu``?"""
-    mom = store_daily_moments(spark, base_dir)
+    mom = store_daily_moments(spark, base_dir, sales)
     z = F.when(F.col("sd") > 0, (F.col("mean") - F.lit(mu)) / (F.col("sd") / F.sqrt("n")))
     out = mom.withColumn("z", z).withColumn("p_value", F.when(F.col("z").isNotNull(), normal_sf_col(F.col("z"))))
     return out.select("store_id", "n", "mean", "sd", "z", "p_value", (F.col("p_value") < ALPHA).alias("reject"))
@@ -92,9 +96,13 @@ def store_mean_t_test(spark: SparkSession, base_dir: str, mu: float = TARGET_MEA
 
 def city_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """City report as one long table: best and worst stores, best and worst
-    days per city, monthly and weekly totals, and the per-store tests."""
-    m = matched_sales(spark, base_dir)
-    extremes = city_store_extremes(spark, base_dir).select(
+    days per city, monthly and weekly totals, and the per-store tests.
+
+    The matched sales are written once for all parts.
+    """
+    m = write_new_table(matched_sales(spark, base_dir).select("store_id", "city", "sale_date", "revenue", "units"),
+                        f"{run_folder(spark, 'city_comparison')}/sales")
+    extremes = city_store_extremes(spark, base_dir, sales=m).select(
         F.lit("store_extremes").alias("section"), "city",
         F.concat_ws("|", "side", "position", "store_id").alias("key"),
         F.lit("revenue").alias("measure"), F.col("revenue").alias("value"))
@@ -106,10 +114,10 @@ def city_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("day_extremes").alias("section"), "city",
         F.concat_ws("|", F.when(F.col("b") == 1, "best").otherwise("worst"), F.col("sale_date").cast("string"))
         .alias("key"), F.lit("revenue").alias("measure"), F.col("revenue").alias("value"))
-    series = city_monthly_revenue(spark, base_dir).select(
+    series = city_monthly_revenue(spark, base_dir, m).select(
         F.lit("series").alias("section"), "city", F.concat_ws("|", "grain", F.col("period").cast("string")).alias("key"),
         F.lit("revenue").alias("measure"), F.col("revenue").alias("value"))
-    ztest = store_mean_z_test(spark, base_dir).join(
+    ztest = store_mean_z_test(spark, base_dir, sales=m).join(
         m.select("store_id", "city").distinct(), "store_id").select(
         F.lit("mean_test").alias("section"), "city", F.col("store_id").cast("string").alias("key"),
         F.lit("p_value_greater_34000").alias("measure"), F.col("p_value").alias("value"))

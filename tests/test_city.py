@@ -26,6 +26,13 @@ def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name, job, sql):
     assert_same_rows(job(spark, odd), duck_odd, sql)
 
 
+def test_sales_are_matched_without_a_broadcast(spark, sf):
+    matched = city.matched_sales(spark, sf)
+    matched.write.format("noop").mode("overwrite").save()
+    join = next(line for line in matched._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [section_id" in line)
+    assert "SortMergeJoin" in join
+
+
 def test_tail_probabilities_match_tables():
     # critical values from standard statistical tables
     assert math.isclose(D.normal_sf(1.959964), 0.025, abs_tol=1e-6)
